@@ -8,6 +8,8 @@ a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -271,3 +273,512 @@ def report_preview(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- staging and quality
+
+
+def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    from stockstar.session import run_folder
+
+    return out_dir.rstrip("/") if out_dir else run_folder(spark, purpose)
+
+
+def staging_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every raw delivery as a staging table and profile it per table."""
+    from stockstar.plans import refresh
+
+    return refresh.staging_load(_wh(spark, base_dir).raw, _out(spark, out_dir, "staging"))
+
+
+def staging_tsv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every staged table as tab-separated load files; rows written per table."""
+    from stockstar.plans import refresh
+
+    return refresh.staging_tsv_export(_wh(spark, base_dir).raw, _out(spark, out_dir, "tsv"))
+
+
+def layer_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One labelled row count per staging, core and star table."""
+    from stockstar.plans import quality
+
+    wh = _wh(spark, base_dir)
+    c, s = wh.core, wh.star
+    parts = [
+        quality._count_row(wh.raw.sales_orders_raw, layer="staging", table_name="sales_orders_raw"),
+        quality._count_row(wh.raw.sales_order_items_raw, layer="staging", table_name="sales_order_items_raw"),
+        quality._count_row(c.distributors, layer="core", table_name="distributor"),
+        quality._count_row(c.categories, layer="core", table_name="product_category"),
+        quality._count_row(c.products, layer="core", table_name="product"),
+        quality._count_row(c.orders, layer="core", table_name="sales_order"),
+        quality._count_row(c.lines, layer="core", table_name="sales_order_item"),
+        quality._count_row(c.dispatches, layer="core", table_name="dispatch"),
+        quality._count_row(c.movements, layer="core", table_name="inventory_movement"),
+        quality._count_row(c.price_history, layer="core", table_name="price_history"),
+        quality._count_row(c.schemes, layer="core", table_name="scheme"),
+        quality._count_row(s.dim_date, layer="star", table_name="dim_date"),
+        quality._count_row(s.dim_product, layer="star", table_name="dim_product"),
+        quality._count_row(s.dim_geography, layer="star", table_name="dim_geography"),
+        quality._count_row(s.dim_sales_head, layer="star", table_name="dim_sales_head"),
+        quality._count_row(s.dim_distributor, layer="star", table_name="dim_distributor"),
+        quality._count_row(s.dim_godown, layer="star", table_name="dim_godown"),
+        quality._count_row(s.fact_sales, layer="star", table_name="fact_sales"),
+        quality._count_row(s.fact_inventory_movement, layer="star", table_name="fact_inventory_movement"),
+    ]
+    return quality._union(parts)
+
+
+def duplicate_staged_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    raw = _wh(spark, base_dir).raw
+    return quality.duplicate_staged_ids(raw.sales_orders_raw, raw.sales_order_items_raw)
+
+
+def blank_product_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    return quality.blank_keys(_wh(spark, base_dir).raw.products_raw, "sku", ["product_id", "sku", "category_name"])
+
+
+def master_value_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    raw = _wh(spark, base_dir).raw
+    return (
+        quality.value_distribution(raw.products_raw, "category_name", "category")
+        .unionByName(quality.value_distribution(raw.distributors_raw, "city", "city"))
+        .orderBy("attribute", F.col("row_count").desc(), F.col("value").asc_nulls_first())
+    )
+
+
+def master_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readable listings of the masters for a person: categories, products with category,
+    distributors with region, assignments with both names and scheme slabs. Payments are
+    not delivered, so that listing is empty. One row per listed item, as JSON."""
+    core = _wh(spark, base_dir).core
+    heads = F.broadcast(core.sales_heads.select("sales_head_id", "sales_head_name"))
+    listings = {
+        "categories": (core.categories, ["category_id"], "category_id", "category_name"),
+        "products": (
+            core.products.select("product_id", "sku", "product_name", "category_name", "is_active"),
+            ["product_id", "sku"],
+            "product_id",
+            "product_name",
+        ),
+        "distributors": (
+            core.distributors.select("distributor_id", "distributor_name", "region_name", "city", "activity_tier"),
+            ["distributor_id"],
+            "distributor_id",
+            "distributor_name",
+        ),
+        "assignments": (
+            core.assignments.join(core.distributors.select("distributor_id", "distributor_name"), "distributor_id").join(heads, "sales_head_id"),
+            ["assignment_id"],
+            "assignment_id",
+            "distributor_name",
+        ),
+        "scheme_slabs": (
+            core.slabs.join(core.schemes.select("scheme_id", "scheme_name"), "scheme_id"),
+            ["scheme_id", "min_turnover"],
+            "scheme_slab_id",
+            "slab_name",
+        ),
+    }
+    out = None
+    for name, (df, order, id_col, label) in listings.items():
+        part = df.select(
+            F.lit(name).alias("listing"),
+            F.col(id_col).cast("bigint").alias("item_id"),
+            F.col(label).cast("string").alias("item_name"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("detail"),
+            *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+        )
+        part = part.select("listing", "item_id", "item_name", "detail")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def transaction_previews(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """``n``-row samples of orders (with names), order numbers, lines, order totals,
+    dispatches, movements (with the source godown), price-list headers and price history,
+    each ordered by its unique key so the sample is repeatable."""
+    from stockstar.plans import prepare
+
+    wh = _wh(spark, base_dir)
+    core = wh.core
+    orders_named = core.orders.join(core.distributors.select("distributor_id", "distributor_name"), "distributor_id").join(
+        F.broadcast(core.sales_heads.select("sales_head_id", "sales_head_name")), "sales_head_id"
+    )
+    gd = F.broadcast(core.godowns.select(F.col("godown_id").alias("from_godown_id"), F.col("godown_name").alias("from_godown_name")))
+    previews = {
+        "orders": (orders_named, ["sales_order_id"]),
+        "order_numbers": (core.orders.select("sales_order_id", "order_number", "order_date"), ["sales_order_id"]),
+        "order_lines": (core.lines, ["sales_order_item_id"]),
+        "order_totals": (core.orders.select("sales_order_id", "total_amount"), ["sales_order_id"]),
+        "dispatches": (core.dispatches, ["dispatch_id"]),
+        "movements": (core.movements.join(gd, "from_godown_id", "left"), ["movement_type", "reference_id", "sales_order_item_id"]),
+        "price_lists": (prepare.weekly_price_lists(spark, core.branches), ["price_list_id"]),
+        "price_history": (core.price_history, ["price_history_id"]),
+    }
+    out = None
+    for name, (df, order) in previews.items():
+        top = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+        part = top.select(F.lit(name).alias("preview"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def movement_type_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    return quality.movement_type_totals(_wh(spark, base_dir).core.movements)
+
+
+def orders_without_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    core = _wh(spark, base_dir).core
+    return quality.orders_without_dispatch(core.orders, core.dispatches)
+
+
+def orders_without_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    core = _wh(spark, base_dir).core
+    return quality.orders_without_items(core.orders, core.lines)
+
+
+def negative_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    wh = _wh(spark, base_dir)
+    return quality.negative_stock(wh.core.movements, wh.core.products, wh.star.dim_godown)
+
+
+def completed_dispatch_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    core = _wh(spark, base_dir).core
+    return quality.completed_dispatch_coverage(core.orders, core.dispatches)
+
+
+def core_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    core = _wh(spark, base_dir).core
+    return quality.core_health(core.orders, core.lines, core.products, core.distributors, core.sales_heads)
+
+
+def constraint_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation counts of the core schema's key, reference and check rules."""
+    from stockstar.plans.constraints import constraint_counts
+
+    core = _wh(spark, base_dir).core
+    return constraint_counts(core.orders, core.lines, core.dispatches, core.movements, core.products)
+
+
+def reconcile_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    wh = _wh(spark, base_dir)
+    c, s = wh.core, wh.star
+    return quality.reconcile_counts(
+        [
+            ("product", c.products, s.dim_product),
+            ("geography", c.branches, s.dim_geography),
+            ("sales_head", c.sales_heads, s.dim_sales_head),
+            ("distributor", c.distributors, s.dim_distributor),
+            ("godown", c.godowns, s.dim_godown),
+        ]
+    )
+
+
+def incomplete_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    wh = _wh(spark, base_dir)
+    return quality.incomplete_dimensions(wh.core.products, wh.star.dim_sales_head, wh.star.dim_distributor, wh.star.dim_godown)
+
+
+def reconcile_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    wh = _wh(spark, base_dir)
+    return quality.reconcile_sales(operational.sales_detail(wh.core), wh.star.fact_sales)
+
+
+def sales_flag_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    return quality.sales_flag_distribution(_wh(spark, base_dir).star.fact_sales)
+
+
+def assigned_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    s = _wh(spark, base_dir).star
+    return quality.assigned_vs_actual(s.fact_sales, s.dim_distributor, s.dim_sales_head)
+
+
+def reconcile_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    wh = _wh(spark, base_dir)
+    return quality.reconcile_movements(wh.core.movements, wh.star.fact_inventory_movement)
+
+
+def net_inventory_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    return quality.net_inventory_totals(_wh(spark, base_dir).star.fact_inventory_movement)
+
+
+def missing_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    s = _wh(spark, base_dir).star
+    return quality.missing_fact_keys(s.keyed_fact_sales, s.keyed_fact_inventory_movement)
+
+
+def reconcile_sales_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import refresh
+
+    return refresh.sales_view_totals(_wh(spark, base_dir).star)
+
+
+def reconcile_inventory_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import refresh
+
+    return refresh.inventory_view_totals(_wh(spark, base_dir).star)
+
+
+def star_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import quality
+
+    s = _wh(spark, base_dir).star
+    return quality.star_duplicate_keys(
+        [
+            ("dim_product", s.dim_product, ["product_id"]),
+            ("dim_geography", s.dim_geography, ["branch_id"]),
+            ("dim_sales_head", s.dim_sales_head, ["sales_head_id"]),
+            ("dim_distributor", s.dim_distributor, ["distributor_id"]),
+            ("dim_godown", s.dim_godown, ["godown_id"]),
+            ("fact_sales", s.fact_sales, ["sales_order_item_id"]),
+            ("fact_inventory_movement", s.fact_inventory_movement, ["movement_type", "reference_id", "product_id"]),
+        ]
+    )
+
+
+# ---------------------------------------------------------------- anomalies and repair
+
+
+def inward_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inward movements above a million units dated after 2019, largest first."""
+    from stockstar.plans import repair
+
+    wh = _wh(spark, base_dir)
+    return repair.inward_anomalies(wh.star.fact_inventory_movement, wh.core.products)
+
+
+def inventory_anomaly_repair(spark: SparkSession, base_dir: str, corrections: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Back up suspect inward movements (once), apply guarded corrections, write the
+    corrected ledger as a new version, rebuild the movement fact from it and recheck.
+
+    Without a ``corrections`` table, each detected anomaly is corrected to its quantity
+    divided by 1000 (the data-entry slip the anomalies show). Returns the corrected
+    ledger; the recheck results are stored next to it.
+    """
+    from stockstar.plans import quality, repair
+    from stockstar.plans.star import fact_inventory_movement, movement_fact_rows
+
+    wh = _wh(spark, base_dir)
+    out = _out(spark, out_dir, "repair")
+    ledger = wh.core.movements.select(*MOVEMENT_COLUMNS)
+    anomalies = repair.inward_anomalies(wh.star.fact_inventory_movement, wh.core.products)
+    backup_path = f"{out}/movement_backup"
+    suspects = ledger.join(anomalies.select("reference_id", "product_id", F.lit("INWARD").alias("movement_type")), ["reference_id", "product_id", "movement_type"], "left_semi")
+    # The backup is written only if it does not exist yet, so it keeps the original values.
+    suspects.write.mode("ignore").parquet(backup_path)
+    if corrections is None:
+        corrections = repair.suggest_corrections(spark.read.parquet(backup_path))
+    corrected = repair.apply_corrections(ledger, corrections)
+    corrected_path = f"{out}/ledger_corrected"
+    corrected.write.mode("overwrite").parquet(corrected_path)
+    stored = spark.read.parquet(corrected_path)
+    rebuilt = fact_inventory_movement(
+        movement_fact_rows(stored, wh.core.products, wh.star.calendar_start, wh.star.calendar_end),
+        wh.star.dim_date,
+        wh.star.dim_product,
+        wh.star.dim_godown,
+    )
+    fact_path = f"{out}/fact_inventory_movement"
+    rebuilt.write.mode("overwrite").parquet(fact_path)
+    fact = spark.read.parquet(fact_path)
+    quality.net_inventory_totals(fact).write.mode("overwrite").parquet(f"{out}/recheck_totals")
+    repair.inward_anomalies(fact, wh.core.products).write.mode("overwrite").parquet(f"{out}/recheck_anomalies")
+    return stored
+
+
+def rebalance_inward(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plan (and, when it keeps the quantity positive, write as a new ledger version) the
+    one inward change that makes total inward 1.20 × total outward. No row when the
+    change would leave the quantity at or below 0."""
+    from stockstar.plans import repair
+
+    wh = _wh(spark, base_dir)
+    ledger = wh.core.movements.select(*MOVEMENT_COLUMNS)
+    plan = repair.rebalance_plan(ledger)
+    if out_dir:
+        repair.apply_rebalance(ledger, plan).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/ledger_rebalanced")
+    return plan
+
+
+# ---------------------------------------------------------------- preparation
+
+
+def product_seed_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    return prepare.encode_categories(prepare.product_seed(_wh(spark, base_dir).raw.products_raw))
+
+
+def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    return prepare.clean_prices(_wh(spark, base_dir).raw.products_raw)
+
+
+def price_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    return prepare.price_periods(_wh(spark, base_dir).core.price_history)
+
+
+def price_on_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    core = _wh(spark, base_dir).core
+    return prepare.price_on_date(core.lines, core.orders, core.price_history, core.raw.products_raw)
+
+
+def weekly_price_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    return prepare.weekly_price_lists(spark, _wh(spark, base_dir).core.branches)
+
+
+def price_list_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    core = _wh(spark, base_dir).core
+    headers = prepare.weekly_price_lists(spark, core.branches)
+    return prepare.price_list_items(headers, core.products, core.price_history, core.raw.products_raw)
+
+
+def tag_order_scheme(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    core = _wh(spark, base_dir).core
+    return prepare.tag_order_scheme(core.orders, core.schemes)
+
+
+def price_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines repriced from the history; lines without a price period go to a rejects
+    output (written under ``out_dir`` when given)."""
+    from stockstar.plans import prepare
+
+    core = _wh(spark, base_dir).core
+    ok, bad = prepare.price_order_lines(core.lines, core.orders, core.price_history)
+    if out_dir:
+        bad.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/price_order_line_rejects")
+    return ok
+
+
+def inventory_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    return prepare.inventory_snapshot(_wh(spark, base_dir).core.movements)
+
+
+def assign_distributor_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+
+    core = _wh(spark, base_dir).core
+    return prepare.assign_distributor_owner(core.distributors, core.current_distributors, core.raw.sales_heads_raw)
+
+
+def enrich_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    from stockstar.plans import prepare
+    from stockstar.functions.parse import parse_date
+    from stockstar.operators.versions import latest_version
+
+    core = _wh(spark, base_dir).core
+    current = latest_version(core.raw.sales_orders_raw, ["sales_order_id"]).withColumn("order_date", parse_date("order_date"))
+    return prepare.enrich_orders(current, core.current_distributors, core.raw.sales_heads_raw)
+
+
+def derive_dispatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One dispatch per core order that is not cancelled, with built consignment notes."""
+    from stockstar.plans import prepare
+
+    return prepare.derive_dispatches(_wh(spark, base_dir).core.orders)
+
+
+# ---------------------------------------------------------------- refreshes
+
+
+def core_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load staging into core (gated on constraints) and report loaded and rejected rows."""
+    from stockstar.plans import refresh
+
+    return refresh.core_refresh(_wh(spark, base_dir).core, _out(spark, out_dir, "core"))
+
+
+def warehouse_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild, reconcile and publish the star; row counts per star table."""
+    from stockstar.plans import refresh
+
+    return refresh.warehouse_refresh(_wh(spark, base_dir).star, _out(spark, out_dir, "star"))
+
+
+def report_views_publish(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Create the layer namespaces and publish every report as a view in ``rpt``."""
+    from stockstar.plans import refresh
+
+    return refresh.report_views_publish(spark, _wh(spark, base_dir).star, _out(spark, out_dir, "publish"))
+
+
+def incremental_order_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None, increments: int = 4) -> DataFrame:
+    """Merge the staged order deliveries (grouped by day of ``loaded_at``) into a stored
+    core order table, ``increments`` batches of delivery days at a time, recording each
+    merged delivery. The result is the merged table's orders that pass the core checks;
+    rows that fail are quarantined."""
+    from stockstar.plans import refresh
+    from stockstar.plans.core import check_orders
+
+    wh = _wh(spark, base_dir)
+    out = _out(spark, out_dir, "orders")
+    raw = wh.raw.sales_orders_raw.withColumn("_delivery", F.to_date("loaded_at"))
+    bounds = raw.agg(F.min("_delivery").alias("lo"), F.max("_delivery").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "sales_order_id bigint, order_number string, order_date date, distributor_id bigint, sales_head_id bigint, order_status string, loaded_at timestamp_ntz")
+    span = (bounds["hi"] - bounds["lo"]).days + 1
+    step = -(-span // increments)
+    version = None
+    for i in range(increments):
+        lo = bounds["lo"] + timedelta(days=i * step)
+        hi = lo + timedelta(days=step)
+        delivery = raw.where((F.col("_delivery") >= F.lit(lo)) & (F.col("_delivery") < F.lit(hi)))
+        merged = refresh.merge_orders(version, delivery.drop("_delivery"))
+        path = f"{out}/core_orders/version={i}"
+        merged.write.mode("overwrite").parquet(path)
+        refresh.deliveries(delivery.drop("_delivery")).withColumn("merged_in_version", F.lit(i)).write.mode("append").parquet(f"{out}/delivery_log")
+        version = spark.read.parquet(path)
+    checked = check_orders(version, wh.core.distributors, wh.core.sales_heads)
+    checked.where(F.col("_reason").isNotNull()).select(
+        F.lit("sales_orders_raw").alias("source_table"), F.col("sales_order_id").alias("source_id"), F.col("_reason").alias("reason")
+    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return checked.where(F.col("_reason").isNull()).select(
+        "sales_order_id", "order_number", "order_date", "distributor_id", "sales_head_id", "order_status", "loaded_at"
+    )

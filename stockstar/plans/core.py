@@ -493,9 +493,26 @@ def standard_slabs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, SLAB_SCHEMA)
 
 
-def scheme_slabs(schemes: DataFrame, slabs: DataFrame) -> DataFrame:
-    """Every loaded scheme with each standard slab, numbered by scheme and slab order."""
-    pairs = schemes.select("scheme_id").crossJoin(F.broadcast(slabs))
+def _slab_literals() -> F.Column:
+    return F.array(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("slab_order"),
+                F.lit(name).alias("slab_name"),
+                F.lit(lo).cast("decimal(18,2)").alias("min_turnover"),
+                F.lit(hi).cast("decimal(18,2)").alias("max_turnover"),
+                F.lit(kind).alias("benefit_type"),
+                F.lit(value).cast("decimal(10,2)").alias("benefit_value"),
+            )
+            for i, (name, lo, hi, kind, value) in enumerate(STANDARD_SLABS)
+        ]
+    )
+
+
+def scheme_slabs(schemes: DataFrame) -> DataFrame:
+    """Every loaded scheme with each standard slab (expanded from a literal array, no
+    join), numbered by scheme and slab order."""
+    pairs = schemes.select("scheme_id", F.explode(_slab_literals()).alias("s")).select("scheme_id", "s.*")
     keyed = assign_keys(pairs, "scheme_slab_id", ["scheme_id", "slab_order"])
     return keyed.select("scheme_slab_id", "scheme_id", "slab_name", "min_turnover", "max_turnover", "benefit_type", "benefit_value")
 
@@ -654,7 +671,7 @@ class CoreLayer:
 
     @property
     def slabs(self) -> DataFrame:
-        return self._get("slabs", lambda: scheme_slabs(self.schemes, standard_slabs(self.spark)))
+        return self._get("slabs", lambda: scheme_slabs(self.schemes))
 
     # rejected rows of every loader, with a reason
     @property

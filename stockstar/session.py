@@ -8,6 +8,7 @@ stream progress. The library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,17 @@ def build_session(app_name: str = "stockstar", master: str | None = None, conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the cluster names none."""
+    """The session's shared checkpoint folder. A cluster session must name one; a
+    single-machine (``local``) session without one gets a fresh folder of its own."""
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="stockstar-")
+        sc.setCheckpointDir(root)
+        root = sc._jsc.sc().getCheckpointDir().get()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output folder")
     return root.rstrip("/")
