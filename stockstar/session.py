@@ -54,3 +54,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/stockstar-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed by the Python-side state
+    functions) by adding a zip of it to the context, once per context. Deployments that
+    install the package on every node, or pass it with ``--py-files``, need not call it."""
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="stockstar-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "stockstar"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -1,0 +1,254 @@
+"""Keyed state of one order (its latest version, lines and dispatches) or one receipt.
+
+``applyInPandasWithState`` calls :func:`advance` once per key and micro-batch with that
+key's new events. The state keeps what decides the key's contribution to the outputs;
+the function emits only the change in contribution caused by this batch, so sinks
+append small deltas and never rewrite what earlier batches wrote. A replayed batch
+restarts from the state committed before it and emits the same deltas.
+
+Lines, dispatches and receipts are delivered as exact copies when repeated, so the
+first landed copy of an id is kept and later copies are ignored. Orders have versions:
+the one with the latest ``loaded_at`` counts.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import types as T
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("has_order", T.BooleanType()),
+        T.StructField("order_loaded_at", T.LongType()),
+        T.StructField("order_ok", T.BooleanType()),
+        T.StructField("order_date", T.StringType()),
+        T.StructField("line_id", T.ArrayType(T.LongType())),
+        T.StructField("line_ok", T.ArrayType(T.BooleanType())),
+        T.StructField("line_product", T.ArrayType(T.LongType())),
+        T.StructField("line_qty", T.ArrayType(T.LongType())),
+        T.StructField("line_price", T.ArrayType(T.StringType())),
+        T.StructField("line_disc", T.ArrayType(T.StringType())),
+        T.StructField("line_total", T.ArrayType(T.StringType())),
+        T.StructField("dispatch_id", T.ArrayType(T.LongType())),
+        T.StructField("dispatch_ok", T.ArrayType(T.BooleanType())),
+        T.StructField("dispatch_godown", T.ArrayType(T.LongType())),
+    ]
+)
+
+DAILY_DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("order_date", T.DateType()),
+        T.StructField("d_orders", T.LongType()),
+        T.StructField("d_lines", T.LongType()),
+        T.StructField("d_sales", T.DecimalType(38, 6)),
+    ]
+)
+
+BALANCE_DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("godown_id", T.LongType()),
+        T.StructField("d_stock", T.LongType()),
+        T.StructField("d_rows", T.LongType()),
+    ]
+)
+
+LINE_CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("sales_order_item_id", T.LongType()),
+        T.StructField("sales_order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("unit_price", T.DecimalType(18, 2)),
+        T.StructField("discount_percent", T.DecimalType(5, 2)),
+        T.StructField("line_total", T.DecimalType(38, 6)),
+        T.StructField("present", T.BooleanType()),
+    ]
+)
+
+
+class _Order:
+    """Decoded state of one key."""
+
+    def __init__(self, row=None):
+        if row is None:
+            self.has_order, self.loaded_at, self.ok, self.date = False, None, False, None
+            self.lines: dict[int, tuple] = {}
+            self.dispatches: dict[int, tuple] = {}
+            return
+        (has_order, loaded_at, ok, day, lid, lok, lprod, lqty, lprice, ldisc, ltot, did, dok, dgod) = row
+        self.has_order, self.loaded_at, self.ok, self.date = bool(has_order), loaded_at, bool(ok), day
+        self.lines = {
+            i: (o, p, q, Decimal(pr) if pr is not None else None, Decimal(di) if di is not None else None, Decimal(t) if t is not None else None)
+            for i, o, p, q, pr, di, t in zip(lid or [], lok or [], lprod or [], lqty or [], lprice or [], ldisc or [], ltot or [])
+        }
+        self.dispatches = {i: (o, g) for i, o, g in zip(did or [], dok or [], dgod or [])}
+
+    @property
+    def core(self) -> bool:
+        return self.has_order and self.ok
+
+    def encode(self) -> tuple:
+        lid = list(self.lines)
+        lv = [self.lines[i] for i in lid]
+        did = list(self.dispatches)
+        dv = [self.dispatches[i] for i in did]
+
+        def s(x):
+            return None if x is None else str(x)
+
+        return (
+            self.has_order,
+            self.loaded_at,
+            self.ok,
+            self.date,
+            lid,
+            [v[0] for v in lv],
+            [v[1] for v in lv],
+            [v[2] for v in lv],
+            [s(v[3]) for v in lv],
+            [s(v[4]) for v in lv],
+            [s(v[5]) for v in lv],
+            did,
+            [v[0] for v in dv],
+            [v[1] for v in dv],
+        )
+
+    def ok_lines(self):
+        return {i: v for i, v in self.lines.items() if v[0]}
+
+    def ok_dispatches(self):
+        return {i: v for i, v in self.dispatches.items() if v[0]}
+
+
+def _none(v):
+    return None if pd.isna(v) else v
+
+
+def _int(v):
+    """An integer field of a mixed-kind batch (pandas may hold it as float), or None."""
+    return None if pd.isna(v) else int(v)
+
+
+def _apply(order: _Order, events: pd.DataFrame) -> tuple[set, set]:
+    """Merge one batch of events into ``order``; returns the new line and dispatch ids."""
+    new_lines, new_dispatches = set(), set()
+    orders = events[events["kind"] == "order"]
+    if len(orders):
+        stamps = orders["loaded_at"].map(lambda t: pd.Timestamp(t).value)
+        best = orders.loc[stamps.idxmax()]
+        stamp = int(stamps.max())
+        if not order.has_order or order.loaded_at is None or stamp > order.loaded_at:
+            order.has_order, order.loaded_at, order.ok = True, stamp, bool(best["row_ok"])
+            d = _none(best["event_date"])
+            order.date = None if d is None else pd.Timestamp(d).date().isoformat()
+    for r in events[events["kind"] == "line"].itertuples(index=False):
+        if int(r.row_id) not in order.lines:
+            order.lines[int(r.row_id)] = (
+                bool(r.row_ok), _int(r.product_id), _int(r.quantity), _none(r.unit_price), _none(r.discount_percent), _none(r.line_total)
+            )
+            new_lines.add(int(r.row_id))
+    for r in events[events["kind"] == "dispatch"].itertuples(index=False):
+        if int(r.row_id) not in order.dispatches:
+            order.dispatches[int(r.row_id)] = (bool(r.row_ok), _int(r.godown_id))
+            new_dispatches.add(int(r.row_id))
+    return new_lines, new_dispatches
+
+
+def _daily(before: tuple, after: tuple) -> pd.DataFrame:
+    rows = []
+    for sign, contrib in ((-1, before), (1, after)):
+        if contrib is not None:
+            day, n, total = contrib
+            rows.append((pd.Timestamp(day).date(), sign, sign * n, total if sign > 0 else -total))
+    return pd.DataFrame(rows, columns=["order_date", "d_orders", "d_lines", "d_sales"])
+
+
+def _day_contribution(order: _Order):
+    lines = order.ok_lines()
+    if not order.core or not lines or order.date is None:
+        return None
+    return order.date, len(lines), sum((v[5] for v in lines.values()), Decimal(0))
+
+
+def _pairs(lines: dict, dispatches: dict, sign: int, acc: dict) -> None:
+    for lv in lines.values():
+        for dv in dispatches.values():
+            k = (lv[1], dv[1])
+            s, n = acc[k]
+            acc[k] = (s - sign * lv[2], n + sign)
+
+
+def advance(mode: str):
+    """The per-key function for ``applyInPandasWithState`` in output ``mode``:
+    ``daily`` (day totals), ``balances`` (stock per product and godown) or ``lines``
+    (core line upserts and removals)."""
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        key_kind, key_id = key[0], int(key[1])
+        parts = [p for p in pdfs if len(p)]
+        if not parts:
+            return
+        events = pd.concat(parts, ignore_index=True)
+        if key_kind == "I":
+            # A receipt adds its quantity once, the first time a valid copy lands.
+            if state.exists or mode != "balances":
+                if not state.exists:
+                    state.update(_Order().encode())
+                return
+            state.update(_Order().encode())
+            first = events.iloc[0]
+            if bool(first["row_ok"]):
+                yield pd.DataFrame([(int(first["product_id"]), int(first["godown_id"]), int(first["quantity"]), 1)], columns=["product_id", "godown_id", "d_stock", "d_rows"])
+            return
+        order = _Order(tuple(state.get)) if state.exists else _Order()
+        was_core = order.core
+        day_before = _day_contribution(order) if mode == "daily" else None
+        old_lines = order.ok_lines()
+        old_dispatches = order.ok_dispatches()
+        new_line_ids, new_dispatch_ids = _apply(order, events)
+        state.update(order.encode())
+        is_core = order.core
+        if mode == "daily":
+            day_after = _day_contribution(order)
+            if day_before != day_after:
+                yield _daily(day_before, day_after)
+        elif mode == "balances":
+            acc: dict = defaultdict(lambda: (0, 0))
+            lines, dispatches = order.ok_lines(), order.ok_dispatches()
+            if was_core and not is_core:
+                _pairs(old_lines, old_dispatches, -1, acc)
+            elif is_core and not was_core:
+                _pairs(lines, dispatches, 1, acc)
+            elif is_core:
+                fresh_lines = {i: lines[i] for i in new_line_ids if i in lines}
+                fresh_dispatches = {i: dispatches[i] for i in new_dispatch_ids if i in dispatches}
+                _pairs(fresh_lines, dispatches, 1, acc)
+                _pairs(old_lines, fresh_dispatches, 1, acc)
+            rows = [(p, g, s, n) for (p, g), (s, n) in acc.items() if s or n]
+            if rows:
+                yield pd.DataFrame(rows, columns=["product_id", "godown_id", "d_stock", "d_rows"])
+        else:
+            lines = order.ok_lines()
+            if was_core != is_core:
+                changed = lines if is_core else old_lines
+                present = is_core
+            elif is_core:
+                changed = {i: lines[i] for i in new_line_ids if i in lines}
+                present = True
+            else:
+                changed, present = {}, False
+            if changed:
+                yield pd.DataFrame(
+                    [(i, key_id, v[1], v[2], v[3], v[4], v[5], present) for i, v in changed.items()],
+                    columns=[f.name for f in LINE_CHANGE_SCHEMA.fields],
+                )
+
+    return fn
+
+
+OUTPUT_SCHEMAS = {"daily": DAILY_DELTA_SCHEMA, "balances": BALANCE_DELTA_SCHEMA, "lines": LINE_CHANGE_SCHEMA}
