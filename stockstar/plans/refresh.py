@@ -216,10 +216,12 @@ class ReconciliationFailed(RuntimeError):
     pass
 
 
-def warehouse_refresh(star: StarLayer, out_dir: str, check: bool = True) -> DataFrame:
+def warehouse_refresh(star: StarLayer, out_dir: str, check: bool = True, strict: bool = False) -> DataFrame:
     """Rebuild the star in a new folder: dimensions with surrogate keys, then the facts laid
     out by month of their date. The reports over the new star must reconcile with its
-    facts before it replaces the published star; returns row counts per table."""
+    facts (the reconciliations are written beside it) before it replaces the published
+    star; otherwise the published star stays as it was (``strict`` raises instead).
+    Returns row counts per table of the star just built."""
     stage_dir = f"{out_dir}/star_next"
     written = {}
     for name in STAR_TABLES[:6]:
@@ -232,8 +234,9 @@ def warehouse_refresh(star: StarLayer, out_dir: str, check: bool = True) -> Data
     )
     stored = StoredStar(star.spark, stage_dir)
     if check:
-        bad_sales = sales_view_totals(stored).where((F.col("difference") != 0) | F.col("difference").isNull()).count()
-        inv = inventory_view_totals(stored)
+        sales = write_table(sales_view_totals(stored), f"{out_dir}/reconciliation/sales_views")
+        inv = write_table(inventory_view_totals(stored), f"{out_dir}/reconciliation/inventory_views")
+        bad_sales = sales.where((F.col("difference") != 0) | F.col("difference").isNull()).count()
         bad_inv = inv.where(
             ~(
                 F.col("view_inward").eqNullSafe(F.col("fact_inward"))
@@ -242,7 +245,11 @@ def warehouse_refresh(star: StarLayer, out_dir: str, check: bool = True) -> Data
             )
         ).count()
         if bad_sales or bad_inv:
-            raise ReconciliationFailed(f"star not published: {bad_sales} sales and {bad_inv} inventory views differ")
+            message = f"star not published: {bad_sales} sales and {bad_inv} inventory views differ"
+            if strict:
+                raise ReconciliationFailed(message)
+            log.warning(message)
+            return _row_counts(stored)
     published = f"{out_dir}/star"
     for name in STAR_TABLES:
         src = star.spark.read.parquet(f"{stage_dir}/{name}")
@@ -252,9 +259,12 @@ def warehouse_refresh(star: StarLayer, out_dir: str, check: bool = True) -> Data
             write_table(src, f"{published}/{name}", partition_by=["movement_month"])
         else:
             write_table(src, f"{published}/{name}")
-    final = StoredStar(star.spark, published)
+    return _row_counts(StoredStar(star.spark, published))
+
+
+def _row_counts(stored: StoredStar) -> DataFrame:
     return _union(
-        [getattr(final, n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in STAR_TABLES]
+        [getattr(stored, n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in STAR_TABLES]
     )
 
 
