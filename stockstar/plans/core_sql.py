@@ -134,9 +134,21 @@ sales_detail_rows AS (
   JOIN core_categories c ON c.category_name = p.category_name
 ),
 sales_fact_rows AS (
-  SELECT *, CAST(round(line_total, 2) AS DECIMAL(14,2)) AS line_total_2dp
-  FROM sales_detail_rows
-  WHERE order_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+  SELECT s.*, CAST(round(s.line_total, 2) AS DECIMAL(14,2)) AS line_total_2dp,
+         CASE WHEN d.region_name IS NOT NULL AND s.region_name IS NOT NULL AND d.region_name <> s.region_name THEN 1 ELSE 0 END
+           AS is_cross_base_region_sale,
+         CASE WHEN d.sales_head_id IS NOT NULL AND d.sales_head_id <> s.sales_head_id THEN 1 ELSE 0 END
+           AS is_outside_assigned_sales_head
+  FROM sales_detail_rows s JOIN core_distributors d ON d.distributor_id = s.distributor_id
+  WHERE s.order_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+),
+movement_fact_rows AS (
+  SELECT movement_type, product_id, movement_date, from_godown_id, to_godown_id, quantity,
+         CASE WHEN movement_type = 'INWARD' THEN quantity ELSE 0 END AS inward_quantity,
+         CASE WHEN movement_type = 'OUTWARD' THEN quantity ELSE 0 END AS outward_quantity, reference_id
+  FROM core_movements
+  WHERE movement_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31'
+    AND product_id IN (SELECT product_id FROM core_products)
 )
 """
 
@@ -170,36 +182,3 @@ JOIN core_products p ON p.product_id = m.product_id
 JOIN core_categories c ON c.category_name = p.category_name
 JOIN (SELECT DISTINCT godown_id, nullif(trim(godown_name, ' '), '') AS godown_name FROM godowns_raw) g ON g.godown_id = m.godown_id
 """
-
-PRODUCT_PERFORMANCE_SQL = CORE_LAYER_SQL + f"""
-, monthly AS (
-  SELECT year(order_date) AS year_number, month(order_date) AS month_number, strftime(order_date, '%B') AS month_name,
-         strftime(order_date, '%Y-%m') AS year_month, quarter(order_date) AS quarter_number,
-         'Q' || quarter(order_date) AS quarter_name, product_id,
-         count(DISTINCT sales_order_id) AS total_orders, count(*) AS total_order_lines,
-         CAST(sum(quantity) AS BIGINT) AS total_quantity_sold, CAST(sum(line_total_2dp) AS DECIMAL(24,2)) AS total_sales,
-         {mean6_sql('unit_price * 100')} AS avg_unit_price,
-         {mean6_sql('discount_percent * 100')} AS avg_discount_percent,
-         {mean6_sql('line_total_2dp * 100')} AS avg_line_sales
-  FROM sales_fact_rows GROUP BY 1, 2, 3, 4, 5, 6, 7
-)
-SELECT m.year_number, m.month_number, m.month_name, m.year_month, m.quarter_number, m.quarter_name, m.product_id,
-       p.sku, p.product_name, p.category_name, m.total_orders, m.total_order_lines, m.total_quantity_sold,
-       m.total_sales, m.avg_unit_price, m.avg_discount_percent, m.avg_line_sales,
-       CAST(rank() OVER (PARTITION BY m.year_month ORDER BY m.total_sales DESC) AS INT) AS sales_rank_in_month,
-       CAST(rank() OVER (PARTITION BY m.year_month ORDER BY m.total_quantity_sold DESC) AS INT) AS quantity_rank_in_month
-FROM monthly m JOIN core_products p ON p.product_id = m.product_id
-"""
-
-TOP_PRODUCTS_BY_MONTH_SQL = f"""
-SELECT year_month, product_id, sku, product_name, category_name, total_quantity_sold, total_sales, sales_rank_in_month
-FROM ({PRODUCT_PERFORMANCE_SQL}) performance
-WHERE sales_rank_in_month <= 10
-"""
-
-CATEGORY_SALES_TOTALS_SQL = f"""
-SELECT category_name, CAST(sum(total_orders) AS BIGINT) AS total_orders,
-       CAST(sum(total_quantity_sold) AS BIGINT) AS total_quantity_sold, CAST(sum(total_sales) AS DECIMAL(24,2)) AS total_sales
-FROM ({PRODUCT_PERFORMANCE_SQL}) performance
-GROUP BY category_name
-"""

@@ -237,13 +237,19 @@ def sales_fact_rows(lines: DataFrame, start: date = CALENDAR_START, end: date =
     )
 
 
+def product_key_lookup(products: DataFrame) -> DataFrame:
+    """One product key per product id (the first), so a product id that the catalogue
+    carries under two SKUs or names never doubles a fact row."""
+    return products.groupBy("product_id").agg(F.min("product_key").alias("product_key"))
+
+
 def fact_sales(rows: DataFrame, calendar: DataFrame, products: DataFrame, distributors: DataFrame, sales_heads: DataFrame, geography: DataFrame) -> DataFrame:
     """The stored sales fact: ``sales_fact_rows`` with the surrogate keys of all five
     dimensions, looked up by inner join as a star requires. The item id doubles as the
     fact key."""
     keyed = (
         rows.join(F.broadcast(calendar.select(F.col("date_key").alias("order_date_key"))), "order_date_key")
-        .join(F.broadcast(products.select("product_id", "product_key")), "product_id")
+        .join(F.broadcast(product_key_lookup(products)), "product_id")
         .join(distributors.select("distributor_id", "distributor_key"), "distributor_id")
         .join(F.broadcast(sales_heads.select("sales_head_id", "sales_head_key")), "sales_head_id")
         .join(F.broadcast(geography.select("branch_id", "geography_key")), "branch_id")
@@ -301,7 +307,7 @@ def fact_inventory_movement(rows: DataFrame, calendar: DataFrame, products: Data
     g = godowns.select("godown_id", "godown_key")
     keyed = (
         rows.join(F.broadcast(calendar.select(F.col("date_key").alias("movement_date_key"))), "movement_date_key")
-        .join(F.broadcast(products.select("product_id", "product_key")), "product_id")
+        .join(F.broadcast(product_key_lookup(products)), "product_id")
         .join(F.broadcast(g.withColumnsRenamed({"godown_id": "from_godown_id", "godown_key": "from_godown_key"})), "from_godown_id", "left")
         .join(F.broadcast(g.withColumnsRenamed({"godown_id": "to_godown_id", "godown_key": "to_godown_key"})), "to_godown_id", "left")
     )

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from stockstar import jobs
-from stockstar.plans import core_sql
+from stockstar.plans import core_sql, report_sql
 
 CASES = {
     "order_load": core_sql.ORDER_LINES_SQL,
@@ -18,9 +18,16 @@ CASES = {
     "movement_load": core_sql.MOVEMENTS_SQL,
     "sales_detail": core_sql.SALES_DETAIL_SQL,
     "inventory_status": core_sql.INVENTORY_STATUS_SQL,
-    "product_performance": core_sql.PRODUCT_PERFORMANCE_SQL,
-    "top_products_by_month": core_sql.TOP_PRODUCTS_BY_MONTH_SQL,
-    "category_sales_totals": core_sql.CATEGORY_SALES_TOTALS_SQL,
+    "sales_fact_build": report_sql.SALES_FACT_SQL,
+    "movement_fact_build": report_sql.MOVEMENT_FACT_SQL,
+    "distributor_performance": report_sql.DISTRIBUTOR_PERFORMANCE_SQL,
+    "cross_region_sales": report_sql.CROSS_REGION_SALES_SQL,
+    "product_performance": report_sql.PRODUCT_PERFORMANCE_SQL,
+    "sales_head_performance": report_sql.SALES_HEAD_PERFORMANCE_SQL,
+    "inventory_product_movement": report_sql.INVENTORY_PRODUCT_MOVEMENT_SQL,
+    "executive_sales_summary": report_sql.EXECUTIVE_SALES_SUMMARY_SQL,
+    "top_products_by_month": report_sql.TOP_PRODUCTS_BY_MONTH_SQL,
+    "category_sales_totals": report_sql.CATEGORY_SALES_TOTALS_SQL,
 }
 
 
