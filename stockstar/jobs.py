@@ -589,34 +589,24 @@ def inventory_anomaly_repair(spark: SparkSession, base_dir: str, corrections: Da
     divided by 1000 (the data-entry slip the anomalies show). Returns the corrected
     ledger; the recheck results are stored next to it.
     """
-    from stockstar.plans import quality, repair
-    from stockstar.plans.star import fact_inventory_movement, movement_fact_rows
+    from stockstar.plans import repair
 
     wh = _wh(spark, base_dir)
     out = _out(spark, out_dir, "repair")
     ledger = wh.core.movements.select(*MOVEMENT_COLUMNS)
     anomalies = repair.inward_anomalies(wh.star.fact_inventory_movement, wh.core.products)
-    backup_path = f"{out}/movement_backup"
-    suspects = ledger.join(anomalies.select("reference_id", "product_id", F.lit("INWARD").alias("movement_type")), ["reference_id", "product_id", "movement_type"], "left_semi")
-    # The backup is written only if it does not exist yet, so it keeps the original values.
-    suspects.write.mode("ignore").parquet(backup_path)
+    suspects = ledger.join(
+        anomalies.select("reference_id", "product_id", F.lit("INWARD").alias("movement_type")),
+        ["reference_id", "product_id", "movement_type"],
+        "left_semi",
+    )
+    backup = repair.backup_rows(suspects, f"{out}/movement_backup")
     if corrections is None:
-        corrections = repair.suggest_corrections(spark.read.parquet(backup_path))
-    corrected = repair.apply_corrections(ledger, corrections)
+        corrections = repair.suggest_corrections(backup)
     corrected_path = f"{out}/ledger_corrected"
-    corrected.write.mode("overwrite").parquet(corrected_path)
+    repair.apply_corrections(ledger, corrections).write.mode("overwrite").parquet(corrected_path)
     stored = spark.read.parquet(corrected_path)
-    rebuilt = fact_inventory_movement(
-        movement_fact_rows(stored, wh.core.products, wh.star.calendar_start, wh.star.calendar_end),
-        wh.star.dim_date,
-        wh.star.dim_product,
-        wh.star.dim_godown,
-    )
-    fact_path = f"{out}/fact_inventory_movement"
-    rebuilt.write.mode("overwrite").parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
-    quality.net_inventory_totals(fact).write.mode("overwrite").parquet(f"{out}/recheck_totals")
-    repair.inward_anomalies(fact, wh.core.products).write.mode("overwrite").parquet(f"{out}/recheck_anomalies")
+    repair.rebuild_inventory_fact(stored, wh.star, wh.core.products, out)
     return stored
 
 

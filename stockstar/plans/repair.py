@@ -49,7 +49,8 @@ def apply_corrections(movements: DataFrame, corrections: DataFrame) -> DataFrame
     """Replace a movement's quantity only where reference id, product, type and the
     current quantity all match a correction; every other row is unchanged.
 
-    The corrections are few (one per suspect movement) and are broadcast.
+    The corrections join without a broadcast hint: adaptive execution broadcasts them
+    at run time when their measured size is under the session's threshold.
     """
     c = corrections.select(
         "reference_id",
@@ -58,7 +59,7 @@ def apply_corrections(movements: DataFrame, corrections: DataFrame) -> DataFrame
         F.col("old_quantity").alias("quantity"),
         F.col("new_quantity").alias("_new_quantity"),
     ).dropDuplicates(["reference_id", "product_id", "movement_type", "quantity"])
-    fixed = movements.join(F.broadcast(c), ["reference_id", "product_id", "movement_type", "quantity"], "left")
+    fixed = movements.join(c, ["reference_id", "product_id", "movement_type", "quantity"], "left")
     return fixed.withColumn("quantity", F.coalesce(F.col("_new_quantity"), F.col("quantity")).cast("bigint")).drop(
         "_new_quantity"
     ).select(*movements.columns)
@@ -102,3 +103,28 @@ def apply_rebalance(movements: DataFrame, plan: DataFrame) -> DataFrame:
 
 def ledger_columns(df: DataFrame) -> DataFrame:
     return df.select(*MOVEMENT_COLUMNS)
+
+
+def backup_rows(df: DataFrame, path: str) -> DataFrame:
+    """Copy ``df`` to ``path`` only if nothing is stored there yet, then read the stored
+    copy back. A rerun therefore keeps the values as they were before the first repair."""
+    df.write.mode("ignore").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def rebuild_inventory_fact(ledger: DataFrame, star, products: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the movement fact under ``out_dir`` with one rebuilt in full from
+    ``ledger``, then store the two rechecks beside it: the flow totals and the inward
+    anomalies left. Returns the stored fact."""
+    from stockstar.plans import quality
+    from stockstar.plans.star import fact_inventory_movement, movement_fact_rows
+
+    rebuilt = fact_inventory_movement(
+        movement_fact_rows(ledger, products, star.calendar_start, star.calendar_end), star.dim_date, star.dim_product, star.dim_godown
+    )
+    fact_path = f"{out_dir}/fact_inventory_movement"
+    rebuilt.write.mode("overwrite").parquet(fact_path)
+    fact = ledger.sparkSession.read.parquet(fact_path)
+    quality.net_inventory_totals(fact).write.mode("overwrite").parquet(f"{out_dir}/recheck_totals")
+    inward_anomalies(fact, products).write.mode("overwrite").parquet(f"{out_dir}/recheck_anomalies")
+    return fact
