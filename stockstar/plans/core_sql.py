@@ -120,6 +120,14 @@ core_movements AS (
   WHERE r.godown_id IN (SELECT godown_id FROM godowns_raw)
     AND {_date('r.inward_date')} IS NOT NULL AND {_int('r.quantity')} > 0
 ),
+core_price_history AS (
+  SELECT r.price_history_id, p.product_id, {_date('r.effective_from_date')} AS effective_from_date,
+         {_date('r.effective_to_date')} AS effective_to_date, {_dec('r.unit_price', 18, 2)} AS unit_price,
+         {_text('r.price_list_branch')} AS price_list_branch
+  FROM price_history_raw r JOIN core_products p ON p.sku = {_text('r.sku')}
+  WHERE {_date('r.effective_from_date')} IS NOT NULL AND {_date('r.effective_to_date')} IS NOT NULL
+    AND {_dec('r.unit_price', 18, 2)} IS NOT NULL
+),
 sales_detail_rows AS (
   SELECT l.sales_order_item_id, l.sales_order_id, o.order_number, o.order_date, o.order_status,
          o.distributor_id, d.distributor_name, o.sales_head_id, h.sales_head_name, b.branch_id, b.branch_name,
@@ -182,3 +190,8 @@ JOIN core_products p ON p.product_id = m.product_id
 JOIN core_categories c ON c.category_name = p.category_name
 JOIN (SELECT DISTINCT godown_id, nullif(trim(godown_name, ' '), '') AS godown_name FROM godowns_raw) g ON g.godown_id = m.godown_id
 """
+
+PRICE_HISTORY_SQL = CORE_LAYER_SQL + """
+SELECT price_history_id, product_id, effective_from_date, effective_to_date, unit_price, price_list_branch
+FROM core_price_history
+"""

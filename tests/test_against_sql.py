@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from stockstar import jobs
-from stockstar.plans import core_sql, report_sql
+from stockstar.plans import core_sql, pricing_sql, report_sql
 
 CASES = {
     "order_load": core_sql.ORDER_LINES_SQL,
@@ -18,6 +18,9 @@ CASES = {
     "movement_load": core_sql.MOVEMENTS_SQL,
     "sales_detail": core_sql.SALES_DETAIL_SQL,
     "inventory_status": core_sql.INVENTORY_STATUS_SQL,
+    "price_history_load": core_sql.PRICE_HISTORY_SQL,
+    "clean_prices": pricing_sql.CLEAN_PRICES_SQL,
+    "price_periods": pricing_sql.PRICE_PERIODS_SQL,
     "sales_fact_build": report_sql.SALES_FACT_SQL,
     "movement_fact_build": report_sql.MOVEMENT_FACT_SQL,
     "distributor_performance": report_sql.DISTRIBUTOR_PERFORMANCE_SQL,
