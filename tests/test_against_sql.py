@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from stockstar import jobs
-from stockstar.plans import core_sql, pricing_sql, report_sql
+from stockstar.plans import core_sql, pricing_sql, quality_sql, report_sql
 
 CASES = {
     "order_load": core_sql.ORDER_LINES_SQL,
@@ -30,6 +30,16 @@ CASES = {
     "inventory_product_movement": report_sql.INVENTORY_PRODUCT_MOVEMENT_SQL,
     "executive_sales_summary": report_sql.EXECUTIVE_SALES_SUMMARY_SQL,
     "top_products_by_month": report_sql.TOP_PRODUCTS_BY_MONTH_SQL,
+    "movement_type_totals": quality_sql.MOVEMENT_TYPE_TOTALS_SQL,
+    "orders_without_dispatch": quality_sql.ORDERS_WITHOUT_DISPATCH_SQL,
+    "orders_without_items": quality_sql.ORDERS_WITHOUT_ITEMS_SQL,
+    "negative_stock": quality_sql.NEGATIVE_STOCK_SQL,
+    "completed_dispatch_coverage": quality_sql.COMPLETED_DISPATCH_COVERAGE_SQL,
+    "core_health": quality_sql.CORE_HEALTH_SQL,
+    "net_inventory_totals": quality_sql.NET_INVENTORY_TOTALS_SQL,
+    "sales_flag_distribution": quality_sql.SALES_FLAG_DISTRIBUTION_SQL,
+    "duplicate_staged_ids": quality_sql.DUPLICATE_STAGED_IDS_SQL,
+    "blank_product_keys": quality_sql.BLANK_PRODUCT_KEYS_SQL,
     "category_sales_totals": report_sql.CATEGORY_SALES_TOTALS_SQL,
 }
 
