@@ -525,6 +525,10 @@ def scheme_slabs(schemes: DataFrame) -> DataFrame:
 # block is recomputed from its lineage.
 PERSISTED_CORE = frozenset({"branches", "regions", "sales_heads", "godowns", "categories", "products", "distributors"})
 
+# Core transaction tables that many jobs of one session read. They grow with the data, so
+# keeping them is a choice of the session (``keep_facts``), spilling to executor disk.
+KEPT_CORE_FACTS = frozenset({"orders", "lines", "movements"})
+
 
 @dataclass
 class CoreLayer:
@@ -533,6 +537,7 @@ class CoreLayer:
     raw: RawTables
     brand: str = DEFAULT_BRAND
     persist_masters: bool = True
+    keep_facts: bool = False
     _memo: dict = field(default_factory=dict, repr=False)
 
     @property
@@ -542,7 +547,7 @@ class CoreLayer:
     def _get(self, name, build):
         if name not in self._memo:
             df = build()
-            if self.persist_masters and name in PERSISTED_CORE:
+            if (self.persist_masters and name in PERSISTED_CORE) or (self.keep_facts and name in KEPT_CORE_FACTS):
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._memo[name] = df
         return self._memo[name]
@@ -550,7 +555,7 @@ class CoreLayer:
     def release(self) -> None:
         """Drop the kept master tables of this layer."""
         for name, df in self._memo.items():
-            if name in PERSISTED_CORE:
+            if name in PERSISTED_CORE or name in KEPT_CORE_FACTS:
                 df.unpersist()
         self._memo.clear()
 

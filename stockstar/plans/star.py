@@ -322,6 +322,11 @@ PERSISTED_DIMS = frozenset(
 )
 
 
+# The widened sales lines and the movement fact rows, read by every report of a session;
+# kept only when the session asks for it (``keep_facts``).
+KEPT_STAR_FACTS = frozenset({"sales_lines", "fact_inventory_movement"})
+
+
 @dataclass
 class StarLayer:
     """Dimensions and facts over one core layer, built lazily."""
@@ -330,6 +335,7 @@ class StarLayer:
     calendar_start: date = CALENDAR_START
     calendar_end: date = CALENDAR_END
     persist_dims: bool = True
+    keep_facts: bool = False
     _memo: dict = field(default_factory=dict, repr=False)
 
     @property
@@ -339,7 +345,7 @@ class StarLayer:
     def _get(self, name, build):
         if name not in self._memo:
             df = build()
-            if self.persist_dims and name in PERSISTED_DIMS:
+            if (self.persist_dims and name in PERSISTED_DIMS) or (self.keep_facts and name in KEPT_STAR_FACTS):
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._memo[name] = df
         return self._memo[name]
@@ -347,7 +353,7 @@ class StarLayer:
     def release(self) -> None:
         """Drop the kept dimensions of this layer."""
         for name, df in self._memo.items():
-            if name in PERSISTED_DIMS:
+            if name in PERSISTED_DIMS or name in KEPT_STAR_FACTS:
                 df.unpersist()
         self._memo.clear()
 
