@@ -160,3 +160,54 @@ SELECT m.year_number, m.month_number, m.month_name, m.year_month, m.quarter_numb
        CAST(rank() OVER (PARTITION BY m.year_month ORDER BY m.net_movement_quantity DESC) AS INT) AS net_rank_in_month
 FROM monthly m JOIN core_products p ON p.product_id = m.product_id
 """
+
+DISTRIBUTOR_SALES_HEAD_PERFORMANCE_SQL = CORE_LAYER_SQL + f"""
+, yearly AS (
+  SELECT CAST(year(order_date) AS INT) AS year_number, distributor_id, any_value(distributor_name) AS distributor_name,
+         sales_head_id, any_value(sales_head_name) AS sales_head_name, is_outside_assigned_sales_head,
+         CASE WHEN is_outside_assigned_sales_head = 1 THEN 'Outside Assigned Sales Head' ELSE 'Within Assigned Sales Head' END
+           AS sales_ownership_status,
+         count(DISTINCT sales_order_id) AS total_orders, count(*) AS total_order_lines,
+         CAST(sum(quantity) AS BIGINT) AS total_quantity, CAST(sum(line_total_2dp) AS DECIMAL(24,2)) AS total_sales,
+         {mean6_sql('line_total_2dp * 100')} AS avg_line_sales
+  FROM sales_fact_rows
+  GROUP BY 1, distributor_id, sales_head_id, is_outside_assigned_sales_head
+)
+SELECT *, CAST(rank() OVER (PARTITION BY year_number ORDER BY total_sales DESC) AS INT) AS distributor_sales_rank_by_year
+FROM yearly
+"""
+
+CATEGORY_PERFORMANCE_SQL = CORE_LAYER_SQL + f"""
+, sales AS (
+  SELECT strftime(s.order_date, '%Y-%m') AS year_month, min(s.order_date) AS any_day, p.category_name,
+         count(DISTINCT s.sales_order_id) AS total_orders, count(*) AS total_order_lines,
+         CAST(sum(s.quantity) AS BIGINT) AS total_quantity_sold, CAST(sum(s.line_total_2dp) AS DECIMAL(24,2)) AS total_sales
+  FROM sales_fact_rows s JOIN core_products p ON p.product_id = s.product_id
+  GROUP BY 1, 3
+),
+stock AS (
+  SELECT strftime(m.movement_date, '%Y-%m') AS year_month, min(m.movement_date) AS any_day, p.category_name,
+         CAST(sum(m.inward_quantity) AS BIGINT) AS total_inward_quantity,
+         CAST(sum(m.outward_quantity) AS BIGINT) AS total_outward_quantity
+  FROM movement_fact_rows m JOIN core_products p ON p.product_id = m.product_id
+  GROUP BY 1, 3
+),
+both_sides AS (
+  SELECT coalesce(s.any_day, m.any_day) AS d, coalesce(s.category_name, m.category_name) AS category_name,
+         coalesce(s.total_orders, 0) AS total_orders, coalesce(s.total_order_lines, 0) AS total_order_lines,
+         coalesce(s.total_quantity_sold, 0) AS total_quantity_sold,
+         coalesce(s.total_sales, CAST(0 AS DECIMAL(24,2))) AS total_sales,
+         coalesce(m.total_inward_quantity, 0) AS total_inward_quantity,
+         coalesce(m.total_outward_quantity, 0) AS total_outward_quantity
+  FROM sales s FULL OUTER JOIN stock m ON m.year_month = s.year_month AND m.category_name = s.category_name
+)
+SELECT {_month_columns('d')}, category_name, total_orders, total_order_lines, total_quantity_sold, total_sales,
+       total_inward_quantity, total_outward_quantity,
+       CAST(total_inward_quantity - total_outward_quantity AS BIGINT) AS net_movement_quantity,
+       CASE WHEN total_inward_quantity = 0 THEN NULL ELSE CAST(CAST(
+         (CAST(total_outward_quantity AS HUGEINT) * 20000 + total_inward_quantity) // (2 * CAST(total_inward_quantity AS HUGEINT))
+         AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) END AS outward_to_inward_percent,
+       CAST(rank() OVER (PARTITION BY strftime(d, '%Y-%m') ORDER BY total_sales DESC) AS INT) AS sales_rank_in_month,
+       CAST(rank() OVER (PARTITION BY strftime(d, '%Y-%m') ORDER BY total_outward_quantity DESC) AS INT) AS outward_rank_in_month
+FROM both_sides
+"""

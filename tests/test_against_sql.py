@@ -30,6 +30,8 @@ CASES = {
     "inventory_product_movement": report_sql.INVENTORY_PRODUCT_MOVEMENT_SQL,
     "executive_sales_summary": report_sql.EXECUTIVE_SALES_SUMMARY_SQL,
     "top_products_by_month": report_sql.TOP_PRODUCTS_BY_MONTH_SQL,
+    "distributor_sales_head_performance": report_sql.DISTRIBUTOR_SALES_HEAD_PERFORMANCE_SQL,
+    "category_performance": report_sql.CATEGORY_PERFORMANCE_SQL,
     "movement_type_totals": quality_sql.MOVEMENT_TYPE_TOTALS_SQL,
     "orders_without_dispatch": quality_sql.ORDERS_WITHOUT_DISPATCH_SQL,
     "orders_without_items": quality_sql.ORDERS_WITHOUT_ITEMS_SQL,
