@@ -211,3 +211,43 @@ SELECT {_month_columns('d')}, category_name, total_orders, total_order_lines, to
        CAST(rank() OVER (PARTITION BY strftime(d, '%Y-%m') ORDER BY total_outward_quantity DESC) AS INT) AS outward_rank_in_month
 FROM both_sides
 """
+
+SALES_BY_OWNERSHIP_SQL = CORE_LAYER_SQL + """
+SELECT CASE WHEN is_outside_assigned_sales_head = 1 THEN 'Outside Assigned Sales Head' ELSE 'Within Assigned Sales Head' END
+         AS sales_ownership_status,
+       count(*) AS sales_rows, CAST(sum(line_total_2dp) AS DECIMAL(24,2)) AS total_sales
+FROM sales_fact_rows GROUP BY 1
+"""
+
+OWNERSHIP_TOTALS_SQL = f"""
+SELECT sales_ownership_status, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(total_order_lines) AS BIGINT) AS total_order_lines, CAST(sum(total_quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(total_sales) AS DECIMAL(24,2)) AS total_sales
+FROM ({DISTRIBUTOR_SALES_HEAD_PERFORMANCE_SQL}) performance
+GROUP BY sales_ownership_status
+"""
+
+MOVEMENT_BY_LABEL_SQL = CORE_LAYER_SQL + """
+SELECT CASE movement_type WHEN 'INWARD' THEN 'Stock In' WHEN 'OUTWARD' THEN 'Stock Out' ELSE 'Other Movement' END
+         AS movement_type_label,
+       count(*) AS movement_rows, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(inward_quantity) AS BIGINT) AS total_inward_quantity, CAST(sum(outward_quantity) AS BIGINT) AS total_outward_quantity
+FROM movement_fact_rows GROUP BY 1
+"""
+
+FAST_MOVING_PRODUCTS_SQL = f"""
+SELECT year_month, product_id, product_name, category_name, total_outward_quantity, outward_rank_in_month
+FROM ({INVENTORY_PRODUCT_MOVEMENT_SQL}) movement
+WHERE outward_rank_in_month <= 10
+"""
+
+SLOW_MOVING_PRODUCTS_SQL = f"""
+SELECT year_month, product_id, product_name, category_name, total_inward_quantity, total_outward_quantity,
+       net_movement_quantity,
+       CAST(CAST((CAST(total_outward_quantity AS HUGEINT) * 20000 + total_inward_quantity)
+                 // (2 * CAST(total_inward_quantity AS HUGEINT)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2))
+         AS outward_to_inward_percent
+FROM ({INVENTORY_PRODUCT_MOVEMENT_SQL}) movement
+WHERE year_month > '2019-12' AND total_inward_quantity > 0
+  AND CAST(total_outward_quantity AS DECIMAL(38,2)) < 0.20 * total_inward_quantity
+"""

@@ -32,6 +32,11 @@ CASES = {
     "top_products_by_month": report_sql.TOP_PRODUCTS_BY_MONTH_SQL,
     "distributor_sales_head_performance": report_sql.DISTRIBUTOR_SALES_HEAD_PERFORMANCE_SQL,
     "category_performance": report_sql.CATEGORY_PERFORMANCE_SQL,
+    "sales_by_ownership": report_sql.SALES_BY_OWNERSHIP_SQL,
+    "ownership_totals": report_sql.OWNERSHIP_TOTALS_SQL,
+    "movement_by_label": report_sql.MOVEMENT_BY_LABEL_SQL,
+    "fast_moving_products": report_sql.FAST_MOVING_PRODUCTS_SQL,
+    "slow_moving_products": report_sql.SLOW_MOVING_PRODUCTS_SQL,
     "movement_type_totals": quality_sql.MOVEMENT_TYPE_TOTALS_SQL,
     "orders_without_dispatch": quality_sql.ORDERS_WITHOUT_DISPATCH_SQL,
     "orders_without_items": quality_sql.ORDERS_WITHOUT_ITEMS_SQL,
