@@ -195,3 +195,15 @@ PRICE_HISTORY_SQL = CORE_LAYER_SQL + """
 SELECT price_history_id, product_id, effective_from_date, effective_to_date, unit_price, price_list_branch
 FROM core_price_history
 """
+
+GODOWN_DIMENSION_SQL = CORE_LAYER_SQL + f"""
+, godowns AS (
+  SELECT * FROM godowns_raw QUALIFY row_number() OVER (PARTITION BY godown_id ORDER BY godown_name, city) = 1
+)
+SELECT g.godown_id, {_text('g.godown_name')} AS godown_name, {_text('g.city')} AS location,
+       CASE WHEN {_text('g.is_main_godown')} = '1' THEN 1 ELSE 0 END AS is_central,
+       CASE WHEN {_text('g.is_main_godown')} = '1' THEN NULL ELSE g.branch_id END AS branch_id,
+       CASE WHEN {_text('g.is_main_godown')} = '1' THEN NULL ELSE b.branch_name END AS branch_name,
+       CASE WHEN {_text('g.is_main_godown')} = '1' THEN NULL ELSE b.region_name END AS region_name
+FROM godowns g LEFT JOIN core_branches b ON b.branch_id = g.branch_id
+"""

@@ -18,6 +18,7 @@ CASES = {
     "movement_load": core_sql.MOVEMENTS_SQL,
     "sales_detail": core_sql.SALES_DETAIL_SQL,
     "inventory_status": core_sql.INVENTORY_STATUS_SQL,
+    "godown_dimension": core_sql.GODOWN_DIMENSION_SQL,
     "price_history_load": core_sql.PRICE_HISTORY_SQL,
     "clean_prices": pricing_sql.CLEAN_PRICES_SQL,
     "price_periods": pricing_sql.PRICE_PERIODS_SQL,
