@@ -92,12 +92,14 @@ def _sets(texts: DataFrame, words: int, percent: int, common) -> DataFrame:
                 items = shingles(text.as_py(), words)
                 size, overlap = len(items), -(-percent * len(items) // 100)
                 levels = level[(items & np.uint64(SLOTS - 1)).astype(np.int64)]
-                order = np.argsort(levels, kind="stable")
+                order = np.argsort(levels, kind="stable")  # the items are sorted already
                 least = size - overlap + 1 if size else 0
                 need = min(1 + min(MORE_MATCHES, int(np.count_nonzero(levels[order[:least]]))), max(overlap, 1))
                 sizes.append(size)
                 digests.append(xxhash.xxh3_128_digest(items.tobytes()))
-                firsts.append(items[order[: least + need - 1]].view(np.int64))
+                first = order[: least + need - 1]
+                # The level in the upper bits makes the order of the numbers the global order.
+                firsts.append(((levels[first].astype(np.uint64) << np.uint64(57)) | (items[first] >> np.uint64(7))).view(np.int64))
                 needs.append(need)
             ends = pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(firsts)))
@@ -116,8 +118,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     """The pairs (a, b) of nodes whose sets are similar enough."""
     side = lambda name: nodes.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("prefix", "need", "digest", "size", "id")])
     shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= F.least("need_a", "need_b"))
-    pairs = stored(pairs.drop("prefix_a", "prefix_b", "need_a", "need_b"), "likely-pairs")
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("shared", shared).where(F.col("shared") >= F.least("need_a", "need_b"))
+    # What one prefix has up to the end of the other, but doesn't share, the other set lacks.
+    lacks = lambda x, y: F.size(F.filter(f"prefix_{x}", lambda item: item <= F.element_at(f"prefix_{y}", -1))) - F.col("shared")
+    pairs = pairs.where(_enough(F.least(F.col("size_a") - lacks("a", "b"), F.col("size_b") - lacks("b", "a")), F.col("size_a"), F.col("size_b"), percent))
+    pairs = stored(pairs.drop("shared", "prefix_a", "prefix_b", "need_a", "need_b"), "likely-pairs")
 
     def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,11 +134,11 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
 
     wanted = stored(pairs.select(F.col("id_a").alias("wanted")).union(pairs.select("id_b")).distinct(), "likely-documents")
     sets = texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi").select("text").mapInArrow(items, "digest binary, items array<long>")
-    sets = stored(sets.dropDuplicates(["digest"]), "likely-sets")
+    sets = stored(sets, "likely-sets")
     full = pairs.join(sets.select(F.col("digest").alias("digest_a"), F.col("items").alias("items_a")), "digest_a")
     full = full.join(sets.select(F.col("digest").alias("digest_b"), F.col("items").alias("items_b")), "digest_b")
     alike = _enough(F.size(F.array_intersect("items_a", "items_b")), F.col("size_a"), F.col("size_b"), percent)
-    return stored(full.where(alike).select("a", "b"), "near-links")
+    return stored(full.where(alike).select("a", "b").distinct(), "near-links")
 
 
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
