@@ -19,23 +19,33 @@ from stockstar.plans.star import DISTRIBUTOR_DIM_COLUMNS, GODOWN_DIM_COLUMNS, MO
 from stockstar.warehouse import Warehouse
 
 
-_HANDLES: dict[tuple[int, str], Warehouse] = {}
+_HANDLES: dict[tuple[str, str], tuple[int, Warehouse]] = {}
+
+
+def _delivered(spark: SparkSession, base_dir: str) -> int:
+    """When a table of ``base_dir`` last changed, as far as its file system tells."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base_dir}/*_raw.parquet")
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return max([f.getModificationTime() for f in found or []], default=0)
 
 
 def _wh(spark: SparkSession, base_dir: str) -> Warehouse:
-    """One warehouse handle per session and folder: jobs over the same deliveries share
-    the built plans and the kept master and dimension tables."""
-    key = (id(spark), base_dir.rstrip("/"))
+    """One warehouse handle per application and folder: jobs over the same deliveries share
+    the built plans and the kept tables. New deliveries get a new handle."""
+    key, delivered = (spark.sparkContext.applicationId, base_dir.rstrip("/")), _delivered(spark, base_dir)
+    if key in _HANDLES and _HANDLES[key][0] != delivered:
+        release(spark, base_dir)
+        spark.catalog.refreshByPath(base_dir)
     if key not in _HANDLES:
-        _HANDLES[key] = Warehouse(spark, base_dir)
-    return _HANDLES[key]
+        _HANDLES[key] = (delivered, Warehouse(spark, base_dir))
+    return _HANDLES[key][1]
 
 
 def release(spark: SparkSession, base_dir: str | None = None) -> None:
     """Forget the handles (and kept tables) of ``base_dir``, or of every folder."""
     for key in list(_HANDLES):
-        if key[0] == id(spark) and (base_dir is None or key[1] == base_dir.rstrip("/")):
-            wh = _HANDLES.pop(key)
+        if key[0] == spark.sparkContext.applicationId and (base_dir is None or key[1] == base_dir.rstrip("/")):
+            _, wh = _HANDLES.pop(key)
             wh.star.release()
             wh.core.release()
 
@@ -585,9 +595,9 @@ def inventory_anomaly_repair(spark: SparkSession, base_dir: str, corrections: Da
     """Back up suspect inward movements (once), apply guarded corrections, write the
     corrected ledger as a new version, rebuild the movement fact from it and recheck.
 
-    Without a ``corrections`` table, each detected anomaly is corrected to its quantity
-    divided by 1000 (the data-entry slip the anomalies show). Returns the corrected
-    ledger; the recheck results are stored next to it.
+    Without a ``corrections`` table no quantity changes. ``repair.suggest_corrections`` proposes
+    corrections for a person to confirm. Returns the stored ledger; the recheck results are
+    stored next to it.
     """
     from stockstar.plans import repair
 
@@ -600,11 +610,10 @@ def inventory_anomaly_repair(spark: SparkSession, base_dir: str, corrections: Da
         ["reference_id", "product_id", "movement_type"],
         "left_semi",
     )
-    backup = repair.backup_rows(suspects, f"{out}/movement_backup")
-    if corrections is None:
-        corrections = repair.suggest_corrections(backup)
+    repair.backup_rows(suspects, f"{out}/movement_backup")
     corrected_path = f"{out}/ledger_corrected"
-    repair.apply_corrections(ledger, corrections).write.mode("overwrite").parquet(corrected_path)
+    corrected = ledger if corrections is None else repair.apply_corrections(ledger, corrections)
+    corrected.write.mode("overwrite").parquet(corrected_path)
     stored = spark.read.parquet(corrected_path)
     repair.rebuild_inventory_fact(stored, wh.star, wh.core.products, out)
     return stored

@@ -170,6 +170,20 @@ def load_products(products_raw: DataFrame, categories: DataFrame, brand: str = D
     )
 
 
+def product_of_sku(products: DataFrame) -> DataFrame:
+    """One product for each SKU, the one with the lowest id, so that a lookup by SKU never
+    multiplies rows. Columns: sku, product_id."""
+    return products.groupBy("sku").agg(F.min("product_id").alias("product_id"))
+
+
+def product_attributes(products: DataFrame, *columns: str) -> DataFrame:
+    """One row of attributes for each product id: the first by SKU, name and category. A product
+    id that was delivered with several SKUs or names keeps a single description."""
+    order = ["sku", "product_name", "category_name"]
+    first = F.min(F.struct(*order, *[c for c in columns if c not in order])).alias("_first")
+    return products.groupBy("product_id").agg(first).select("product_id", *[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
 # ---------------------------------------------------------------- distributors
 
 
@@ -284,7 +298,7 @@ def check_lines(items_raw: DataFrame, orders: DataFrame, products: DataFrame) ->
         parse_decimal("discount_percent", 5, 2).alias("discount_percent"),
         "loaded_at",
     )
-    prods = F.broadcast(products.select(F.col("sku").alias("_sku"), "product_id"))
+    prods = F.broadcast(product_of_sku(products).toDF("_sku", "product_id"))
     li = li.join(_flagged(orders, "sales_order_id", "_order_ok"), "sales_order_id", "left").join(prods, "_sku", "left")
     return li.select(
         "sales_order_item_id",
@@ -393,7 +407,7 @@ def outward_movements(dispatches: DataFrame, lines: DataFrame) -> DataFrame:
 
 def check_inward(inward_raw: DataFrame, products: DataFrame, godowns: DataFrame) -> DataFrame:
     r = latest_version(inward_raw, ["inward_id"])
-    prods = F.broadcast(products.select(F.col("sku").alias("_sku"), F.col("product_id").alias("_product_id")))
+    prods = F.broadcast(product_of_sku(products).toDF("_sku", "_product_id"))
     r = r.withColumn("_sku", clean_text("sku")).join(prods, "_sku", "left").join(
         F.broadcast(_flagged(godowns, "godown_id", "_godown_ok")), "godown_id", "left"
     )
@@ -448,7 +462,7 @@ def number_movements(movements: DataFrame, block_size: int = 1 << 16) -> DataFra
 
 
 def check_price_history(price_history_raw: DataFrame, products: DataFrame) -> DataFrame:
-    prods = F.broadcast(products.select(F.col("sku").alias("_sku"), F.col("product_id").alias("_product_id")))
+    prods = F.broadcast(product_of_sku(products).toDF("_sku", "_product_id"))
     p = one_per_key(price_history_raw, ["price_history_id"]).withColumn("_sku", clean_text("sku")).join(prods, "_sku", "left")
     d_from = parse_date("effective_from_date")
     d_to = parse_date("effective_to_date")

@@ -51,13 +51,20 @@ core_categories AS (
   SELECT DISTINCT {_text('category_name')} AS category_name
   FROM product_categories_raw WHERE {_text('category_name')} IS NOT NULL
 ),
-core_products AS (
+all_products AS (
   SELECT DISTINCT product_id, {_text('sku')} AS sku, {_text('category_name')} AS category_name,
          trim(coalesce(category_name, '') || ' ' || coalesce(model_number, ''), ' ') AS product_name,
          'PCS' AS unit_of_measure, CASE WHEN is_active = '1' THEN 1 ELSE 0 END AS is_active
   FROM products_raw
   WHERE {_text('sku')} IS NOT NULL AND {_text('category_name')} IN (SELECT category_name FROM core_categories)
 ),
+sku_products AS (
+  SELECT sku, min(product_id) AS product_id FROM all_products GROUP BY sku
+),
+core_products AS (
+  SELECT * FROM all_products
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY sku, product_name, category_name) = 1
+),
 latest_distributors AS (
   SELECT * FROM distributors_raw
   QUALIFY row_number() OVER (PARTITION BY distributor_id ORDER BY loaded_at DESC) = 1
@@ -92,7 +99,7 @@ core_lines AS (
   SELECT l.sales_order_item_id, l.sales_order_id, p.product_id, l.quantity, l.unit_price, l.discount_percent,
          CAST(l.quantity * l.unit_price * (100 - l.discount_percent) * 0.01 AS DECIMAL(38,6)) AS line_total
   FROM staged_lines l
-  JOIN core_products p ON p.sku = l.sku
+  JOIN sku_products p ON p.sku = l.sku
   WHERE l.sales_order_id IN (SELECT sales_order_id FROM core_orders)
     AND l.quantity > 0 AND l.unit_price IS NOT NULL AND l.discount_percent IS NOT NULL
 ),
@@ -116,7 +123,7 @@ core_movements AS (
   FROM core_dispatches d JOIN core_lines l ON l.sales_order_id = d.sales_order_id
   UNION ALL
   SELECT 'INWARD', p.product_id, CAST(NULL AS BIGINT), r.godown_id, {_int('r.quantity')}, r.inward_id, {_date('r.inward_date')}
-  FROM staged_inward r JOIN core_products p ON p.sku = {_text('r.sku')}
+  FROM staged_inward r JOIN sku_products p ON p.sku = {_text('r.sku')}
   WHERE r.godown_id IN (SELECT godown_id FROM godowns_raw)
     AND {_date('r.inward_date')} IS NOT NULL AND {_int('r.quantity')} > 0
 ),
@@ -124,7 +131,7 @@ core_price_history AS (
   SELECT r.price_history_id, p.product_id, {_date('r.effective_from_date')} AS effective_from_date,
          {_date('r.effective_to_date')} AS effective_to_date, {_dec('r.unit_price', 18, 2)} AS unit_price,
          {_text('r.price_list_branch')} AS price_list_branch
-  FROM price_history_raw r JOIN core_products p ON p.sku = {_text('r.sku')}
+  FROM price_history_raw r JOIN sku_products p ON p.sku = {_text('r.sku')}
   WHERE {_date('r.effective_from_date')} IS NOT NULL AND {_date('r.effective_to_date')} IS NOT NULL
     AND {_dec('r.unit_price', 18, 2)} IS NOT NULL
 ),

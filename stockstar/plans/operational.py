@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstar.operators.ranking import rank_desc
-from stockstar.plans.core import CoreLayer
+from stockstar.plans.core import CoreLayer, product_attributes
 
 SALES_DETAIL_COLUMNS = [
     "sales_order_item_id",
@@ -63,7 +63,7 @@ def sales_lines(core: CoreLayer) -> DataFrame:
     branches = F.broadcast(
         core.branches.where(F.col("region_name").isNotNull()).select("branch_id", "branch_name", "region_name")
     )
-    products = F.broadcast(core.products.select("product_id", "sku", "product_name", "category_name"))
+    products = F.broadcast(product_attributes(core.products, "sku", "product_name", "category_name"))
     return (
         core.lines.join(orders, "sales_order_id")
         .join(dists, "distributor_id")
@@ -112,7 +112,7 @@ def inventory_status(core: CoreLayer, godowns: DataFrame) -> DataFrame:
     Only godowns of the godown dimension (``godowns``) and loaded products are kept.
     """
     bal = stock_balances(core.movements)
-    prods = F.broadcast(core.products.select("product_id", "sku", "product_name", "category_name"))
+    prods = F.broadcast(product_attributes(core.products, "sku", "product_name", "category_name"))
     gds = F.broadcast(godowns.select("godown_id", "godown_name"))
     return bal.join(prods, "product_id").join(gds, "godown_id").select(
         "product_id", "sku", "product_name", "category_name", "godown_id", "godown_name", "current_stock"

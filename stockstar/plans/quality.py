@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstar.functions.parse import clean_text
+from stockstar.plans.core import product_attributes
 from stockstar.plans.operational import movement_godown, signed_quantity
 from stockstar.sources.staging import RAW_ID, SKU_TABLES
 
@@ -118,7 +119,7 @@ def negative_stock(movements: DataFrame, products: DataFrame, godowns: DataFrame
         .groupBy("product_id", "godown_id")
         .agg(F.sum("_signed").alias("_balance"))
     )
-    labelled = per_id.join(F.broadcast(products.select("product_id", "sku", "product_name")), "product_id").join(
+    labelled = per_id.join(F.broadcast(product_attributes(products, "sku", "product_name")), "product_id").join(
         F.broadcast(godowns.select("godown_id", "godown_name")), "godown_id", "left"
     )
     return (

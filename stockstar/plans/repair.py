@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockstar.plans.core import MOVEMENT_COLUMNS
+from stockstar.plans.core import MOVEMENT_COLUMNS, product_attributes
 
 ANOMALY_THRESHOLD = 1_000_000
 ANOMALY_AFTER = date(2019, 12, 31)
@@ -27,7 +27,7 @@ def inward_anomalies(fact_movements: DataFrame, products: DataFrame, threshold:
         (F.col("movement_type") == "INWARD") & (F.col("quantity") > threshold) & (F.col("movement_date") > F.lit(after))
     )
     return (
-        hits.join(F.broadcast(products.select("product_id", "sku")), "product_id")
+        hits.join(F.broadcast(product_attributes(products, "sku")), "product_id")
         .select("reference_id", "product_id", "sku", "movement_date", "to_godown_id", "quantity")
         .orderBy(F.col("quantity").desc(), "reference_id", "product_id")
     )

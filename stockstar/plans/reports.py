@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockstar.functions.money import divide_half_up, percent_of
 from stockstar.operators.ranking import rank_desc
+from stockstar.plans.core import product_attributes
 from stockstar.plans.star import DAY_COLUMNS, MONTH_COLUMNS, month_columns, month_key_of
 
 OUTSIDE_LABEL = "Outside Assigned Sales Head"
@@ -49,7 +50,7 @@ def sales_analysis(star) -> DataFrame:
     and actual sales head, selling geography and the ownership and base-region labels."""
     f = star.fact_sales
     day = F.broadcast(star.dim_date.select(*DAY_COLUMNS).withColumnRenamed("date_key", "order_date_key"))
-    prod = F.broadcast(star.dim_product.select("product_id", "sku", "product_name", "category_id", "category_name"))
+    prod = F.broadcast(product_attributes(star.dim_product, "sku", "product_name", "category_id", "category_name"))
     dist = star.dim_distributor.select(
         "distributor_id",
         "distributor_name",
@@ -166,7 +167,7 @@ def inventory_movement_analysis(star) -> DataFrame:
     attributes, the movement label and the effective godown's name, region and branch."""
     f = star.fact_inventory_movement
     day = F.broadcast(star.dim_date.select(*DAY_COLUMNS).withColumnRenamed("date_key", "movement_date_key"))
-    prod = F.broadcast(star.dim_product.select("product_id", "sku", "product_name", "category_id", "category_name"))
+    prod = F.broadcast(product_attributes(star.dim_product, "sku", "product_name", "category_id", "category_name"))
     w = (
         f.join(day, "movement_date_key")
         .join(prod, "product_id")
@@ -245,7 +246,7 @@ def product_performance(star) -> DataFrame:
         _mean6("discount_percent").alias("avg_discount_percent"),
         _mean6("line_total").alias("avg_line_sales"),
     )
-    prod = F.broadcast(star.dim_product.select("product_id", "sku", "product_name", "category_name"))
+    prod = F.broadcast(product_attributes(star.dim_product, "sku", "product_name", "category_name"))
     return agg.join(prod, "product_id").select(
         *month_columns(),
         "product_id",
@@ -319,7 +320,7 @@ def inventory_product_movement(star) -> DataFrame:
         F.count_if(F.col("movement_type") == "INWARD").alias("inward_rows"),
         F.count_if(F.col("movement_type") == "OUTWARD").alias("outward_rows"),
     ).withColumn("net_movement_quantity", _net())
-    prod = F.broadcast(star.dim_product.select("product_id", "sku", "product_name", "category_name"))
+    prod = F.broadcast(product_attributes(star.dim_product, "sku", "product_name", "category_name"))
     return agg.join(prod, "product_id").select(
         *month_columns(),
         "product_id",
@@ -384,7 +385,7 @@ def godown_inventory_summary(star) -> DataFrame:
         F.sum("total_inward_quantity").cast("bigint").alias("total_inward_quantity"),
         F.sum("total_outward_quantity").cast("bigint").alias("total_outward_quantity"),
     ).withColumn("net_movement_quantity", _net())
-    prod = F.broadcast(star.dim_product.select("product_id", "sku", "category_name"))
+    prod = F.broadcast(product_attributes(star.dim_product, "sku", "category_name"))
     return agg.join(prod, "product_id").select(
         *month_columns(),
         "godown_id",
@@ -410,7 +411,7 @@ def category_performance(star) -> DataFrame:
     """Per month × category: sales measures beside stock flow, a missing side as 0;
     outward-to-inward percentage (NULL without inward) and monthly ranks by sales and
     by outward. Each fact is aggregated on its own before the full outer join."""
-    cats = F.broadcast(star.dim_product.select("product_id", "category_name"))
+    cats = F.broadcast(product_attributes(star.dim_product, "category_name"))
     sales = (
         star.fact_sales.withColumn("month_key", month_key_of("order_date_key"))
         .join(cats, "product_id")
