@@ -8,16 +8,19 @@ a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from datetime import timedelta
+import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstar.plans import analyses, operational, reports
-from stockstar.plans.core import LINE_COLUMNS, MOVEMENT_COLUMNS
+from stockstar.plans import analyses, credit, loads, operational, reports, stock_history, versions
+from stockstar.plans.core import MOVEMENT_COLUMNS, product_of_sku
 from stockstar.plans.star import DISTRIBUTOR_DIM_COLUMNS, GODOWN_DIM_COLUMNS, MOVEMENT_FACT_COLUMNS, SALES_FACT_COLUMNS
+from stockstar.sources.tables import write_table
 from stockstar.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
 
 _HANDLES: dict[tuple[str, str], tuple[int, Warehouse]] = {}
 
@@ -53,69 +56,70 @@ def release(spark: SparkSession, base_dir: str | None = None) -> None:
 # ---------------------------------------------------------------- core loads
 
 
-def org_master_load(spark: SparkSession, base_dir: str) -> DataFrame:
+# Each load stores its core table and its rejected rows as a new version under ``out_dir`` and
+# returns the stored rows.
+
+
+def org_master_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Core branches (with their region text and active flag) from the staged organisation files."""
-    return _wh(spark, base_dir).core.branches.select("branch_id", "branch_name", "region_name", "is_active")
+    stored = loads.organisation(_wh(spark, base_dir).core, _out(spark, out_dir, "organisation"))
+    return stored.select("branch_id", "branch_name", "region_name", "is_active")
 
 
-def product_master_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_master_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Core products with known categories and built product names."""
-    return _wh(spark, base_dir).core.products.select(
-        "product_id", "sku", "category_name", "product_name", "unit_of_measure", "is_active"
-    )
+    stored = loads.products(_wh(spark, base_dir).core, _out(spark, out_dir, "products"))
+    return stored.select("product_id", "sku", "category_name", "product_name", "unit_of_measure", "is_active")
 
 
-def distributor_master_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def distributor_master_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current distributors with region, credit limit, tier and owner."""
-    return _wh(spark, base_dir).core.distributors.select(
-        "distributor_id",
-        "distributor_name",
-        "region_name",
-        "credit_limit",
-        "activity_tier",
-        "city",
-        "state_name",
-        "sales_head_id",
-        "is_active",
+    stored = loads.distributors(_wh(spark, base_dir).core, _out(spark, out_dir, "distributors"))
+    return stored.select(
+        "distributor_id", "distributor_name", "region_name", "credit_limit", "activity_tier", "city", "state_name", "sales_head_id", "is_active"
     )
 
 
-def distributor_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
+def distributor_assignments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One open, active sales-head assignment per staged distributor, matched by name."""
-    return _wh(spark, base_dir).core.assignments.select(
-        "distributor_id", "sales_head_id", "assigned_from", "assigned_to", "is_active"
-    )
+    stored = write_table(_wh(spark, base_dir).core.assignments, f"{_out(spark, out_dir, 'assignments')}/core/sales_head_assignment")
+    return stored.select("distributor_id", "sales_head_id", "assigned_from", "assigned_to", "is_active")
 
 
-def order_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, linked core order lines with exact unrounded line totals."""
-    return _wh(spark, base_dir).core.lines.select(*LINE_COLUMNS)
+    return loads.orders(_wh(spark, base_dir).core, _out(spark, out_dir, "orders"))
 
 
-def refresh_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each core order's total: the rounded sum of its lines (NULL without lines)."""
-    return _wh(spark, base_dir).core.orders.select("sales_order_id", "total_amount")
+def refresh_order_totals(spark: SparkSession, base_dir: str, previous: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+    """Each core order's total: the rounded sum of its lines. An order without lines keeps its total
+    in ``previous`` (sales_order_id, total_amount), else it has none."""
+    from stockstar.plans import core as plans
+
+    core = _wh(spark, base_dir).core
+    totals = plans.refresh_order_totals(core.orders_untotalled, core.lines, previous).select("sales_order_id", "total_amount")
+    return write_table(totals, f"{_out(spark, out_dir, 'totals')}/core/sales_order_total")
 
 
-def dispatch_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def dispatch_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Core dispatches with a valid date, a core order and a known godown."""
-    return _wh(spark, base_dir).core.dispatches
+    return loads.dispatches(_wh(spark, base_dir).core, _out(spark, out_dir, "dispatches"))
 
 
-def movement_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def movement_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The core stock ledger: outward rows from dispatches and lines, then inward receipts."""
-    return _wh(spark, base_dir).core.movements.select(*MOVEMENT_COLUMNS)
+    return loads.movements(_wh(spark, base_dir).core, _out(spark, out_dir, "movements"))
 
 
-def price_history_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_history_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Core price periods whose SKU is known and whose dates and price parse."""
-    return _wh(spark, base_dir).core.price_history
+    return loads.price_history(_wh(spark, base_dir).core, _out(spark, out_dir, "price-history"))
 
 
-def scheme_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def scheme_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Loaded turnover schemes, each with the five standard slabs."""
-    core = _wh(spark, base_dir).core
-    return core.schemes.join(core.slabs, "scheme_id").select(
+    schemes, slabs = loads.schemes(_wh(spark, base_dir).core, _out(spark, out_dir, "schemes"))
+    return schemes.join(slabs, "scheme_id").select(
         "scheme_id",
         "scheme_name",
         "start_date",
@@ -129,6 +133,16 @@ def scheme_load(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def scheme_slabs_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The turnover slabs delivered for each scheme, with strictly parsed bounds and benefits."""
+    return loads.delivered_slabs(_wh(spark, base_dir).core, _out(spark, out_dir, "slabs"))
+
+
+def price_list_headers_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delivered price-list headers with a valid date, under their delivered ids."""
+    return loads.price_list_headers(_wh(spark, base_dir).core, _out(spark, out_dir, "price-lists"))
+
+
 # ---------------------------------------------------------------- operational views
 
 
@@ -154,11 +168,59 @@ def cross_region_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distributor_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales, paid and outstanding per distributor name. No payments are delivered, so
-    everything sold is outstanding."""
+    """Sales, paid and outstanding amount per distributor name, straight from the deliveries."""
+    core = _wh(spark, base_dir).core
+    return operational.distributor_receivables(core.distributors, core.orders, core.payments)
+
+
+def distributor_payments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the delivered payments into core and return the receivables they leave, per
+    distributor name."""
+    core = _wh(spark, base_dir).core
+    stored = loads.payments(core, _out(spark, out_dir, "payments"))
+    return operational.distributor_receivables(core.distributors, core.orders, stored)
+
+
+def receivables_ageing(spark: SparkSession, base_dir: str, as_of: date = credit.AS_OF) -> DataFrame:
+    """What each distributor owes by age of the order, and whether it exceeds the credit limit."""
+    core = _wh(spark, base_dir).core
+    return credit.receivables_ageing(core.distributors, core.orders, core.payments, as_of)
+
+
+def scheme_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turnover, slab reached and cashback of every distributor in every turnover scheme."""
+    from stockstar.plans import prepare
+
+    core = _wh(spark, base_dir).core
+    return credit.scheme_settlement(core.orders, prepare.tag_order_scheme(core.orders, core.schemes), core.delivered_slabs)
+
+
+def distributor_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each distributor with the period in which it was valid."""
+    return versions.distributor_history(_wh(spark, base_dir).raw.distributors_raw)
+
+
+def sales_restatement(spark: SparkSession, base_dir: str, close_days: int = 5) -> DataFrame:
+    """How far each month's sales moved after it was closed."""
     wh = _wh(spark, base_dir)
-    payments = spark.createDataFrame([], "sales_order_id bigint, amount_paid decimal(18,2)")
-    return operational.distributor_receivables(wh.core.distributors, wh.core.orders, payments)
+    return versions.sales_restatement(
+        wh.raw.sales_orders_raw, wh.raw.sales_order_items_raw, wh.core.distributors, wh.core.sales_heads, product_of_sku(wh.core.products), close_days
+    )
+
+
+def monthly_closing_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opening and closing stock per product, godown and month, without gaps."""
+    return stock_history.monthly_closing_stock(_wh(spark, base_dir).core.movements)
+
+
+def stock_ageing(spark: SparkSession, base_dir: str, as_of: date = credit.AS_OF) -> DataFrame:
+    """The receipts that the stock on hand still consists of, first in, first out."""
+    return stock_history.stock_ageing(_wh(spark, base_dir).core.movements, as_of)
+
+
+def product_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products bought together: how often, and how much more than by chance."""
+    return analyses.product_affinity(_wh(spark, base_dir).core.lines)
 
 
 # ---------------------------------------------------------------- star
@@ -172,14 +234,16 @@ def godown_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return _wh(spark, base_dir).star.dim_godown.select(*GODOWN_DIM_COLUMNS)
 
 
-def sales_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The sales fact as stored (with surrogate keys), projected to its natural columns."""
-    return _wh(spark, base_dir).star.keyed_fact_sales.select(*SALES_FACT_COLUMNS)
+def sales_fact_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the sales fact (with surrogate keys); returns its natural columns."""
+    stored = write_table(_wh(spark, base_dir).star.keyed_fact_sales, f"{_out(spark, out_dir, 'sales-fact')}/fact_sales")
+    return stored.select(*SALES_FACT_COLUMNS)
 
 
-def movement_fact_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The movement fact as stored (with surrogate keys), projected to its natural columns."""
-    return _wh(spark, base_dir).star.keyed_fact_inventory_movement.select(*MOVEMENT_FACT_COLUMNS)
+def movement_fact_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the movement fact (with surrogate keys); returns its natural columns."""
+    fact = _wh(spark, base_dir).star.keyed_fact_inventory_movement
+    return write_table(fact, f"{_out(spark, out_dir, 'movement-fact')}/fact_inventory_movement").select(*MOVEMENT_FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports
@@ -544,11 +608,16 @@ def net_inventory_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.net_inventory_totals(_wh(spark, base_dir).star.fact_inventory_movement)
 
 
-def missing_fact_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+def missing_fact_keys(spark: SparkSession, base_dir: str, star_dir: str | None = None) -> DataFrame:
+    """Rows of the stored facts that lack a dimension key. ``star_dir`` holds the stored
+    fact_sales and fact_inventory_movement; without it both are built and stored first."""
     from stockstar.plans import quality
 
-    s = _wh(spark, base_dir).star
-    return quality.missing_fact_keys(s.keyed_fact_sales, s.keyed_fact_inventory_movement)
+    if star_dir is None:
+        star_dir = _out(spark, None, "facts")
+        sales_fact_build(spark, base_dir, star_dir)
+        movement_fact_build(spark, base_dir, star_dir)
+    return quality.missing_fact_keys(*[spark.read.parquet(f"{star_dir.rstrip('/')}/{t}") for t in ("fact_sales", "fact_inventory_movement")])
 
 
 def reconcile_sales_views(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -619,27 +688,33 @@ def inventory_anomaly_repair(spark: SparkSession, base_dir: str, corrections: Da
     return stored
 
 
-def rebalance_inward(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Plan (and, when it keeps the quantity positive, write as a new ledger version) the
-    one inward change that makes total inward 1.20 × total outward. No row when the
-    change would leave the quantity at or below 0."""
+def rebalance_inward(spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Change one inward receipt so that total inward is 1.20 × total outward, and write the ledger
+    as a new version. When the receipt's quantity would not stay above 0, nothing is
+    written and no row returned; ``strict`` raises instead."""
     from stockstar.plans import repair
 
-    wh = _wh(spark, base_dir)
-    ledger = wh.core.movements.select(*MOVEMENT_COLUMNS)
-    plan = repair.rebalance_plan(ledger)
-    if out_dir:
-        repair.apply_rebalance(ledger, plan).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/ledger_rebalanced")
+    out = _out(spark, out_dir, "rebalance")
+    ledger = write_table(_wh(spark, base_dir).core.movements.select(*MOVEMENT_COLUMNS), f"{out}/ledger")
+    plan = write_table(repair.rebalance_plan(ledger), f"{out}/rebalance_plan")
+    if not plan.isEmpty():
+        write_table(repair.apply_rebalance(ledger, plan), f"{out}/ledger_rebalanced")
+    elif strict:
+        raise ValueError("no inward receipt can take the change and stay above 0")
+    else:
+        log.error("Inward stock is not rebalanced: the first receipt would not stay above 0")
     return plan
 
 
 # ---------------------------------------------------------------- preparation
 
 
-def product_seed_master(spark: SparkSession, base_dir: str) -> DataFrame:
+def product_seed_master(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the cleaned product seed with numbered categories."""
     from stockstar.plans import prepare
 
-    return prepare.encode_categories(prepare.product_seed(_wh(spark, base_dir).raw.products_raw))
+    seed = prepare.encode_categories(prepare.product_seed(_wh(spark, base_dir).raw.products_raw))
+    return write_table(seed, f"{_out(spark, out_dir, 'seed')}/product_seed")
 
 
 def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -684,13 +759,12 @@ def tag_order_scheme(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_order_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines repriced from the history; lines without a price period go to a rejects
-    output (written under ``out_dir`` when given)."""
+    output."""
     from stockstar.plans import prepare
 
     core = _wh(spark, base_dir).core
     ok, bad = prepare.price_order_lines(core.lines, core.orders, core.price_history)
-    if out_dir:
-        bad.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/price_order_line_rejects")
+    write_table(bad, f"{_out(spark, out_dir, 'repriced')}/price_order_line_rejects")
     return ok
 
 

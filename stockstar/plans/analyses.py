@@ -175,3 +175,26 @@ def report_preview(report: DataFrame, order_by: Sequence[str], grain: Sequence[s
     the grain so the preview is repeatable (None keeps every row, in order)."""
     ordered = report.orderBy(*preview_ordering(order_by, grain))
     return ordered.limit(n) if n is not None else ordered
+
+
+def product_affinity(lines: DataFrame) -> DataFrame:
+    """How often two products are in one order, and how much more often than by chance.
+
+    A product counts once for each order. Pairs are formed within an order, whose distinct
+    products are bounded by the catalogue, and are summed before they are shuffled.
+    """
+    held = lines.select("sales_order_id", "product_id").distinct()
+    pairs = held.toDF("sales_order_id", "product_a").join(held.toDF("sales_order_id", "product_b"), "sales_order_id").where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    orders = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    total = F.broadcast(held.agg(F.count_distinct("sales_order_id").alias("all_orders")))
+    out = pairs.join(F.broadcast(orders.toDF("product_a", "orders_a")), "product_a").join(F.broadcast(orders.toDF("product_b", "orders_b")), "product_b").join(total)
+    together = F.col("orders_together")
+    return out.select(
+        "product_a",
+        "product_b",
+        "orders_together",
+        (together / F.col("orders_a")).alias("confidence_a_to_b"),
+        (together / F.col("orders_b")).alias("confidence_b_to_a"),
+        (together.cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+    )

@@ -170,6 +170,14 @@ def load_products(products_raw: DataFrame, categories: DataFrame, brand: str = D
     )
 
 
+def rejected_products(products_raw: DataFrame, categories: DataFrame) -> DataFrame:
+    """Delivered products that core can't hold, with ``_reason``."""
+    p = products_raw.select("product_id", clean_text("sku").alias("sku"), clean_text("category_name").alias("category_name"))
+    p = p.join(F.broadcast(_flagged(categories, "category_name", "_known")), "category_name", "left")
+    reason = first_failure([("blank_sku", F.col("sku").isNotNull()), ("unknown_category", F.col("_known"))])
+    return p.withColumn("_reason", reason).where(F.col("_reason").isNotNull()).distinct()
+
+
 def product_of_sku(products: DataFrame) -> DataFrame:
     """One product for each SKU, the one with the lowest id, so that a lookup by SKU never
     multiplies rows. Columns: sku, product_id."""
@@ -259,9 +267,20 @@ def load_assignments(current: DataFrame, distributors: DataFrame, sales_heads: D
 # ---------------------------------------------------------------- orders and lines
 
 
+# The delivered columns that core orders and lines are built from. Choosing the latest version
+# moves whole rows, so the others are left in the files.
+ORDER_VERSION_COLUMNS = ["sales_order_id", "order_number", "order_date", "distributor_id", "sales_head_id", "sales_branch_id", "order_status", "loaded_at"]
+LINE_VERSION_COLUMNS = ["sales_order_item_id", "sales_order_id", "sku", "quantity", "unit_price", "discount_percent", "loaded_at"]
+
+
 def check_orders(orders_raw: DataFrame, distributors: DataFrame, sales_heads: DataFrame) -> DataFrame:
     """Current orders with parsed columns and ``_reason``."""
-    o = latest_version(orders_raw, ["sales_order_id"])
+    latest = latest_version(orders_raw.select(*ORDER_VERSION_COLUMNS), ["sales_order_id"])
+    return check_order_versions(latest, distributors, sales_heads)
+
+
+def check_order_versions(o: DataFrame, distributors: DataFrame, sales_heads: DataFrame) -> DataFrame:
+    """Order rows with parsed columns and ``_reason``. A column ``_until`` is kept."""
     o = o.join(_flagged(distributors, "distributor_id", "_dist_ok"), "distributor_id", "left").join(
         F.broadcast(_flagged(sales_heads, "sales_head_id", "_head_ok")), "sales_head_id", "left"
     )
@@ -276,6 +295,7 @@ def check_orders(orders_raw: DataFrame, distributors: DataFrame, sales_heads: Da
         clean_text("order_status").alias("order_status"),
         F.lit(1).alias("is_credit"),
         "loaded_at",
+        *[c for c in o.columns if c == "_until"],
         first_failure(
             [
                 ("invalid_order_date", order_date.isNotNull()),
@@ -286,10 +306,10 @@ def check_orders(orders_raw: DataFrame, distributors: DataFrame, sales_heads: Da
     )
 
 
-def check_lines(items_raw: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Current order lines matched to products by trimmed SKU, with ``_reason``."""
-    li = latest_version(items_raw, ["sales_order_item_id"])
-    li = li.select(
+def type_lines(li: DataFrame, sku_products: DataFrame, *more: str) -> DataFrame:
+    """Order lines with parsed values and the product of their trimmed SKU. ``_line_reason`` is
+    what is wrong with the line itself. ``sku_products`` has one product for each SKU."""
+    typed = li.select(
         "sales_order_item_id",
         "sales_order_id",
         clean_text("sku").alias("_sku"),
@@ -297,28 +317,26 @@ def check_lines(items_raw: DataFrame, orders: DataFrame, products: DataFrame) ->
         parse_decimal("unit_price", 18, 2).alias("unit_price"),
         parse_decimal("discount_percent", 5, 2).alias("discount_percent"),
         "loaded_at",
+        *more,
     )
-    prods = F.broadcast(product_of_sku(products).toDF("_sku", "product_id"))
-    li = li.join(_flagged(orders, "sales_order_id", "_order_ok"), "sales_order_id", "left").join(prods, "_sku", "left")
-    return li.select(
-        "sales_order_item_id",
-        "sales_order_id",
-        "product_id",
-        "quantity",
-        "unit_price",
-        "discount_percent",
-        line_total("quantity", "unit_price", "discount_percent").alias("line_total"),
-        "loaded_at",
-        first_failure(
-            [
-                ("unknown_order", F.col("_order_ok")),
-                ("unknown_sku", F.col("product_id").isNotNull()),
-                ("invalid_quantity", F.col("quantity") > 0),
-                ("invalid_unit_price", F.col("unit_price").isNotNull()),
-                ("invalid_discount", F.col("discount_percent").isNotNull()),
-            ]
-        ).alias("_reason"),
+    typed = typed.join(F.broadcast(sku_products.toDF("_sku", "product_id")), "_sku", "left").drop("_sku")
+    reason = first_failure(
+        [
+            ("unknown_sku", F.col("product_id").isNotNull()),
+            ("invalid_quantity", F.col("quantity") > 0),
+            ("invalid_unit_price", F.col("unit_price").isNotNull()),
+            ("invalid_discount", F.col("discount_percent").isNotNull()),
+        ]
     )
+    return typed.withColumns({"line_total": line_total("quantity", "unit_price", "discount_percent"), "_line_reason": reason})
+
+
+def check_lines(items_raw: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Current order lines matched to products by trimmed SKU, with ``_reason``."""
+    li = type_lines(latest_version(items_raw.select(*LINE_VERSION_COLUMNS), ["sales_order_item_id"]), product_of_sku(products))
+    li = li.join(_flagged(orders, "sales_order_id", "_order_ok"), "sales_order_id", "left")
+    reason = F.when(F.col("_order_ok"), F.col("_line_reason")).otherwise("unknown_order")
+    return li.select(*LINE_COLUMNS, "loaded_at", reason.alias("_reason"))
 
 
 LINE_COLUMNS = ["sales_order_item_id", "sales_order_id", "product_id", "quantity", "unit_price", "discount_percent", "line_total"]
@@ -531,6 +549,59 @@ def scheme_slabs(schemes: DataFrame) -> DataFrame:
     return keyed.select("scheme_slab_id", "scheme_id", "slab_name", "min_turnover", "max_turnover", "benefit_type", "benefit_value")
 
 
+def check_slabs(scheme_slabs_raw: DataFrame, schemes: DataFrame) -> DataFrame:
+    """Delivered slabs with strictly parsed bounds and benefit, and ``_reason``. A blank upper bound
+    means that there is none."""
+    s = one_per_key(scheme_slabs_raw, ["scheme_slab_id"]).join(F.broadcast(_flagged(schemes, "scheme_id", "_known")), "scheme_id", "left")
+    low, high, benefit = parse_decimal("min_turnover", 18, 2), parse_decimal("max_turnover", 18, 2), parse_decimal("benefit_value", 10, 2)
+    reason = first_failure(
+        [
+            ("unknown_scheme", F.col("_known")),
+            ("invalid_min_turnover", low.isNotNull()),
+            ("invalid_max_turnover", high.isNotNull() | clean_text("max_turnover").isNull()),
+            ("invalid_benefit_value", benefit.isNotNull()),
+        ]
+    )
+    return s.select(
+        "scheme_slab_id", "scheme_id", clean_text("slab_name").alias("slab_name"), low.alias("min_turnover"), high.alias("max_turnover"),
+        clean_text("benefit_type").alias("benefit_type"), benefit.alias("benefit_value"), reason.alias("_reason"),
+    )
+
+
+SLAB_COLUMNS = ["scheme_slab_id", "scheme_id", "slab_name", "min_turnover", "max_turnover", "benefit_type", "benefit_value"]
+
+
+def check_price_lists(headers_raw: DataFrame, branches: DataFrame) -> DataFrame:
+    """Price-list headers with a valid date, and ``_reason``; those without one are dropped."""
+    h = one_per_key(headers_raw, ["price_list_id"]).join(F.broadcast(_flagged(branches, "branch_id", "_known")), "branch_id", "left")
+    status = clean_text("status")
+    reason = first_failure([("unknown_branch", F.col("_known")), ("blank_status", status.isNotNull())])
+    dated = h.select("price_list_id", parse_date("price_list_date").alias("price_list_date"), "branch_id", status.alias("status"), reason.alias("_reason"))
+    return dated.where(F.col("price_list_date").isNotNull())
+
+
+def check_payments(payments_raw: DataFrame, orders: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Current payments with parsed date and amount, and ``_reason``."""
+    p = latest_version(payments_raw, ["payment_id"]).join(_flagged(orders, "sales_order_id", "_order_ok"), "sales_order_id", "left")
+    p = p.join(_flagged(distributors, "distributor_id", "_dist_ok"), "distributor_id", "left")
+    paid_on, amount = parse_date("payment_date"), parse_decimal("amount_paid", 18, 2)
+    reason = first_failure(
+        [
+            ("unknown_order", F.col("_order_ok")),
+            ("unknown_distributor", F.col("_dist_ok")),
+            ("invalid_payment_date", paid_on.isNotNull()),
+            ("invalid_amount", amount > 0),
+        ]
+    )
+    return p.select(
+        "payment_id", "sales_order_id", "distributor_id", paid_on.alias("payment_date"), amount.alias("amount_paid"),
+        clean_text("payment_mode").alias("payment_mode"), clean_text("reference_number").alias("reference_number"), reason.alias("_reason"),
+    )
+
+
+PAYMENT_COLUMNS = ["payment_id", "sales_order_id", "distributor_id", "payment_date", "amount_paid", "payment_mode", "reference_number"]
+
+
 # ---------------------------------------------------------------- the layer
 
 
@@ -599,6 +670,10 @@ class CoreLayer:
     def products(self) -> DataFrame:
         return self._get("products", lambda: load_products(self.raw.products_raw, self.categories, self.brand))
 
+    @property
+    def rejected_products(self) -> DataFrame:
+        return self._get("rejected_products", lambda: rejected_products(self.raw.products_raw, self.categories))
+
     # distributors
     @property
     def current_distributors(self) -> DataFrame:
@@ -692,11 +767,33 @@ class CoreLayer:
     def slabs(self) -> DataFrame:
         return self._get("slabs", lambda: scheme_slabs(self.schemes))
 
+    @property
+    def checked_slabs(self) -> DataFrame:
+        return self._get("checked_slabs", lambda: check_slabs(self.raw.scheme_slabs_raw, self.schemes))
+
+    @property
+    def delivered_slabs(self) -> DataFrame:
+        return self._get("delivered_slabs", lambda: self.checked_slabs.where(F.col("_reason").isNull()).select(*SLAB_COLUMNS))
+
+    @property
+    def checked_price_lists(self) -> DataFrame:
+        return self._get("checked_price_lists", lambda: check_price_lists(self.raw.price_list_headers_raw, self.branches))
+
+    # payments
+    @property
+    def checked_payments(self) -> DataFrame:
+        return self._get("checked_payments", lambda: check_payments(self.raw.payments_raw, self.orders_untotalled, self.distributors))
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._get("payments", lambda: self.checked_payments.where(F.col("_reason").isNull()).select(*PAYMENT_COLUMNS))
+
     # rejected rows of every loader, with a reason
     @property
     def quarantine(self) -> DataFrame:
         def build():
             parts = [
+                rejects(self.rejected_products, "products_raw", "product_id"),
                 rejects(self.checked_distributors, "distributors_raw", "distributor_id"),
                 rejects(self.checked_orders, "sales_orders_raw", "sales_order_id"),
                 rejects(self.checked_lines, "sales_order_items_raw", "sales_order_item_id"),

@@ -80,6 +80,21 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Deliveries that came to the sources later; they are loaded on their own.
+OTHER_SCHEMAS: dict[str, T.StructType] = {
+    "payments_raw": _schema(
+        "payment_id bigint, sales_order_id bigint, distributor_id bigint, payment_date string, amount_paid string, "
+        "payment_mode string, reference_number string, loaded_at timestamp"
+    ),
+    "scheme_slabs_raw": _schema(
+        "scheme_slab_id bigint, scheme_id bigint, slab_name string, min_turnover string, max_turnover string, "
+        "benefit_type string, benefit_value string"
+    ),
+    "price_list_headers_raw": _schema(
+        "price_list_id bigint, price_list_date string, branch_id bigint, branch_name string, status string"
+    ),
+}
+
 # The first column of each raw table is its delivered id.
 RAW_ID = {name: schema.fields[0].name for name, schema in RAW_SCHEMAS.items()}
 
@@ -93,7 +108,7 @@ def conform_delivery(df: DataFrame, name: str) -> DataFrame:
     Raises ``SchemaMismatch`` for a column the schema does not declare. A declared
     column absent from the delivery becomes NULL of its declared type.
     """
-    schema = RAW_SCHEMAS[name]
+    schema = (RAW_SCHEMAS | OTHER_SCHEMAS)[name]
     declared = {f.name for f in schema.fields}
     extra = [c for c in df.columns if c not in declared]
     if extra:
@@ -128,6 +143,6 @@ class RawTables:
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in RAW_SCHEMAS:
+        if name.startswith("_") or name not in RAW_SCHEMAS | OTHER_SCHEMAS:
             raise AttributeError(name)
         return self[name]

@@ -12,9 +12,9 @@ from stockstar.plans.star import CALENDAR_END, CALENDAR_START, StarLayer
 from stockstar.sources.staging import RawTables
 
 
-# Session setting: keep the core transaction tables and the star's fact rows once
+# Session setting: "true" keeps the core transaction tables and the star's fact rows once
 # computed (memory, spilling to executor disk) so that later jobs of the session reuse
-# them. Set it to "false" where a session runs one job, or executors lack the disk.
+# them. They grow with the data, so this suits small deliveries and interactive work only.
 KEEP_FACTS_CONF = "spark.stockstar.keepFacts"
 
 
@@ -31,7 +31,7 @@ class Warehouse:
     star: StarLayer = field(init=False)
 
     def __post_init__(self):
-        keep = self.spark.conf.get(KEEP_FACTS_CONF, "true").strip().lower() == "true"
+        keep = self.spark.conf.get(KEEP_FACTS_CONF, "false").strip().lower() == "true"
         self.raw = RawTables(self.spark, self.base_dir)
         self.core = CoreLayer(self.raw, keep_facts=keep)
         self.star = StarLayer(self.core, self.calendar_start, self.calendar_end, keep_facts=keep)
