@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from stockstar import jobs
-from stockstar.plans import core_sql, pricing_sql, quality_sql, report_sql
+from stockstar.plans import core_sql, credit_sql, pricing_sql, quality_sql, report_sql
 
 CASES = {
     "order_load": core_sql.ORDER_LINES_SQL,
@@ -48,6 +48,15 @@ CASES = {
     "sales_flag_distribution": quality_sql.SALES_FLAG_DISTRIBUTION_SQL,
     "duplicate_staged_ids": quality_sql.DUPLICATE_STAGED_IDS_SQL,
     "blank_product_keys": quality_sql.BLANK_PRODUCT_KEYS_SQL,
+    "scheme_slabs_load": credit_sql.SCHEME_SLABS_SQL,
+    "price_list_headers_load": credit_sql.PRICE_LIST_HEADERS_SQL,
+    "distributor_payments": credit_sql.DISTRIBUTOR_PAYMENTS_SQL,
+    "receivables_ageing": credit_sql.RECEIVABLES_AGEING_SQL,
+    "scheme_settlement": credit_sql.SCHEME_SETTLEMENT_SQL,
+    "monthly_closing_stock": credit_sql.MONTHLY_CLOSING_STOCK_SQL,
+    "stock_ageing": credit_sql.STOCK_AGEING_SQL,
+    "product_affinity": credit_sql.PRODUCT_AFFINITY_SQL,
+    "sales_restatement": credit_sql.SALES_RESTATEMENT_SQL,
     "category_sales_totals": report_sql.CATEGORY_SALES_TOTALS_SQL,
 }
 
