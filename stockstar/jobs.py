@@ -710,11 +710,14 @@ def rebalance_inward(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def product_seed_master(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the cleaned product seed with numbered categories."""
+    """Store the numbered product master made from the cleaned seed; returns its categories."""
     from stockstar.plans import prepare
 
-    seed = prepare.encode_categories(prepare.product_seed(_wh(spark, base_dir).raw.products_raw))
-    return write_table(seed, f"{_out(spark, out_dir, 'seed')}/product_seed")
+    out = _out(spark, out_dir, "seed")
+    seed = prepare.product_seed(_wh(spark, base_dir).raw.products_raw)
+    categories = write_table(prepare.encode_categories(seed), f"{out}/product_category")
+    write_table(prepare.product_master(seed, categories), f"{out}/product_master")
+    return categories
 
 
 def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
