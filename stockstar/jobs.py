@@ -9,7 +9,7 @@ a fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -825,36 +825,17 @@ def report_views_publish(spark: SparkSession, base_dir: str, out_dir: str | None
     return refresh.report_views_publish(spark, _wh(spark, base_dir).star, _out(spark, out_dir, "publish"))
 
 
-def incremental_order_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None, increments: int = 4) -> DataFrame:
-    """Merge the staged order deliveries (grouped by day of ``loaded_at``) into a stored
-    core order table, ``increments`` batches of delivery days at a time, recording each
-    merged delivery. The result is the merged table's orders that pass the core checks;
-    rows that fail are quarantined."""
+def incremental_order_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the order deliveries that are new since the last run into the orders stored under
+    ``out_dir``. Returns the stored orders that pass the core checks; the others are quarantined."""
+    from stockstar.operators.quarantine import rejects
+    from stockstar.plans import core as plans
     from stockstar.plans import refresh
-    from stockstar.plans.core import check_orders
 
-    wh = _wh(spark, base_dir)
-    out = _out(spark, out_dir, "orders")
-    raw = wh.raw.sales_orders_raw.withColumn("_delivery", F.to_date("loaded_at"))
-    bounds = raw.agg(F.min("_delivery").alias("lo"), F.max("_delivery").alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], "sales_order_id bigint, order_number string, order_date date, distributor_id bigint, sales_head_id bigint, order_status string, loaded_at timestamp_ntz")
-    span = (bounds["hi"] - bounds["lo"]).days + 1
-    step = -(-span // increments)
-    version = None
-    for i in range(increments):
-        lo = bounds["lo"] + timedelta(days=i * step)
-        hi = lo + timedelta(days=step)
-        delivery = raw.where((F.col("_delivery") >= F.lit(lo)) & (F.col("_delivery") < F.lit(hi)))
-        merged = refresh.merge_orders(version, delivery.drop("_delivery"))
-        path = f"{out}/core_orders/version={i}"
-        merged.write.mode("overwrite").parquet(path)
-        refresh.deliveries(delivery.drop("_delivery")).withColumn("merged_in_version", F.lit(i)).write.mode("append").parquet(f"{out}/delivery_log")
-        version = spark.read.parquet(path)
-    checked = check_orders(version, wh.core.distributors, wh.core.sales_heads)
-    checked.where(F.col("_reason").isNotNull()).select(
-        F.lit("sales_orders_raw").alias("source_table"), F.col("sales_order_id").alias("source_id"), F.col("_reason").alias("reason")
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    core, out = _wh(spark, base_dir).core, _out(spark, out_dir, "orders")
+    orders = refresh.merge_orders(core.raw.sales_orders_raw, out)
+    checked = plans.check_order_versions(orders, core.distributors, core.sales_heads)
+    write_table(rejects(checked, "sales_orders_raw", "sales_order_id"), f"{out}/quarantine")
     return checked.where(F.col("_reason").isNull()).select(
         "sales_order_id", "order_number", "order_date", "distributor_id", "sales_head_id", "order_status", "loaded_at"
     )

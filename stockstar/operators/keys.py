@@ -5,7 +5,7 @@ A global ``row_number()`` without a partition runs in one task, and
 *block* expression that is non-decreasing in the order (for example an id divided by a
 block size). Rows are numbered within each block by a window partitioned on the block,
 and each block is shifted by the number of rows in all earlier blocks. The offsets come
-from a per-block count, which is as small as the number of blocks, so it is broadcast.
+from a per-block count, joined on the block, by which the numbered rows are partitioned already.
 The keys are therefore the row's position in the total order, whatever the partitioning.
 """
 
@@ -52,7 +52,7 @@ def assign_keys(
         "_row_in_block", F.row_number().over(Window.partitionBy("_key_block").orderBy(*order))
     )
     return (
-        numbered.join(F.broadcast(offsets), "_key_block")
+        numbered.join(offsets, "_key_block")
         .withColumn(key_col, (F.col("_block_offset") + F.col("_row_in_block")).cast("bigint"))
         .drop("_key_block", "_block_offset", "_row_in_block")
     )

@@ -331,9 +331,13 @@ def type_lines(li: DataFrame, sku_products: DataFrame, *more: str) -> DataFrame:
     return typed.withColumns({"line_total": line_total("quantity", "unit_price", "discount_percent"), "_line_reason": reason})
 
 
-def check_lines(items_raw: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Current order lines matched to products by trimmed SKU, with ``_reason``."""
-    li = type_lines(latest_version(items_raw.select(*LINE_VERSION_COLUMNS), ["sales_order_item_id"]), product_of_sku(products))
+def current_lines(items_raw: DataFrame, products: DataFrame) -> DataFrame:
+    """The latest version of each order line, typed (see ``type_lines``)."""
+    return type_lines(latest_version(items_raw.select(*LINE_VERSION_COLUMNS), ["sales_order_item_id"]), product_of_sku(products))
+
+
+def check_lines(li: DataFrame, orders: DataFrame) -> DataFrame:
+    """Typed current lines with ``_reason``, which says whether their order is missing as well."""
     li = li.join(_flagged(orders, "sales_order_id", "_order_ok"), "sales_order_id", "left")
     reason = F.when(F.col("_order_ok"), F.col("_line_reason")).otherwise("unknown_order")
     return li.select(*LINE_COLUMNS, "loaded_at", reason.alias("_reason"))
@@ -691,7 +695,8 @@ class CoreLayer:
     def assignments(self) -> DataFrame:
         def build():
             a = load_assignments(self.current_distributors, self.distributors, self.sales_heads)
-            return assign_keys(a, "assignment_id", ["distributor_id", "sales_head_id"])
+            block = F.floor(F.col("distributor_id") / (1 << 16)).cast("bigint")
+            return assign_keys(a, "assignment_id", ["distributor_id", "sales_head_id"], block=block)
 
         return self._get("assignments", build)
 
@@ -706,9 +711,13 @@ class CoreLayer:
             "orders_untotalled", lambda: self.checked_orders.where(F.col("_reason").isNull()).select(*ORDER_COLUMNS)
         )
 
+    @property
+    def current_lines(self) -> DataFrame:
+        return self._get("current_lines", lambda: current_lines(self.raw.sales_order_items_raw, self.products))
+
     @property
     def checked_lines(self) -> DataFrame:
-        return self._get("checked_lines", lambda: check_lines(self.raw.sales_order_items_raw, self.orders_untotalled, self.products))
+        return self._get("checked_lines", lambda: check_lines(self.current_lines, self.orders_untotalled))
 
     @property
     def lines(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstar.operators.ranking import rank_desc
-from stockstar.plans.core import CoreLayer, product_attributes
+from stockstar.plans.core import LINE_COLUMNS, CoreLayer, product_attributes
 
 SALES_DETAIL_COLUMNS = [
     "sales_order_item_id",
@@ -45,12 +45,13 @@ def sales_lines(core: CoreLayer) -> DataFrame:
     Cancelled orders stay. Besides the sales-detail columns the result carries the
     distributor's own region and owner, which the sales fact needs for its flags.
 
-    Only the line-to-order join is between two large tables; it shuffles on the order id,
-    which is how both sides are already grouped. Sales heads, branches and products are
-    bounded masters and are broadcast; distributors grow with the business and are left
-    to the optimizer's size estimate and adaptive execution.
+    Orders take on their distributor, head and branch before they meet their lines. A
+    distributor with a large share of all orders therefore meets others only in the join of the
+    orders, which adaptive execution can split, and the result is spread by order id. Sales
+    heads, branches and products are bounded masters and are broadcast; distributors grow with
+    the business and are left to the optimizer's size estimate and adaptive execution.
     """
-    orders = core.orders.select(
+    orders = core.orders_untotalled.select(
         "sales_order_id", "order_number", "order_date", "order_status", "distributor_id", "sales_head_id"
     )
     dists = core.distributors.select(
@@ -64,13 +65,9 @@ def sales_lines(core: CoreLayer) -> DataFrame:
         core.branches.where(F.col("region_name").isNotNull()).select("branch_id", "branch_name", "region_name")
     )
     products = F.broadcast(product_attributes(core.products, "sku", "product_name", "category_name"))
-    return (
-        core.lines.join(orders, "sales_order_id")
-        .join(dists, "distributor_id")
-        .join(heads, "sales_head_id")
-        .join(branches, "branch_id")
-        .join(products, "product_id")
-    )
+    orders = orders.join(dists, "distributor_id").join(heads, "sales_head_id").join(branches, "branch_id")
+    lines = core.current_lines.where(F.col("_line_reason").isNull()).select(*LINE_COLUMNS)
+    return lines.join(orders, "sales_order_id").join(products, "product_id")
 
 
 def sales_detail(core: CoreLayer) -> DataFrame:
@@ -128,11 +125,9 @@ def distributor_performance(core: CoreLayer) -> DataFrame:
     """Yearly distinct orders, unrounded turnover and rank per distributor × selling head,
     cancelled orders excluded. A distributor sold by two heads appears twice."""
     d = _not_cancelled(sales_lines(core)).withColumn("sales_year", F.year("order_date"))
-    agg = d.groupBy("sales_year", "distributor_id", "sales_head_id").agg(
-        F.first("distributor_name").alias("distributor_name"),
-        F.first("sales_head_name").alias("sales_head_name"),
-        F.first("branch_id").alias("branch_id"),
-        F.first("region_name").alias("region_name"),
+    # The names follow from the ids; as grouping columns they leave the aggregation hashed.
+    names = ["distributor_name", "sales_head_name", "branch_id", "region_name"]
+    agg = d.groupBy("sales_year", "distributor_id", "sales_head_id", *names).agg(
         F.countDistinct("sales_order_id").alias("total_orders"),
         F.sum("line_total").cast("decimal(38,6)").alias("yearly_turnover"),
     )
@@ -155,11 +150,9 @@ def cross_region_sales(core: CoreLayer) -> DataFrame:
     region differs from the distributor's own region (NULL on either side excludes)."""
     d = _not_cancelled(sales_lines(core)).where(F.col("region_name") != F.col("distributor_region_name"))
     d = d.withColumn("sales_year", F.year("order_date").cast("int"))
-    return d.groupBy("sales_head_id", "distributor_id", "sales_year").agg(
-        F.first("sales_head_name").alias("sales_head_name"),
-        F.first("region_name").alias("seller_region"),
-        F.first("distributor_name").alias("distributor_name"),
-        F.first("distributor_region_name").alias("distributor_region"),
+    d = d.withColumnsRenamed({"region_name": "seller_region", "distributor_region_name": "distributor_region"})
+    names = ["sales_head_name", "seller_region", "distributor_name", "distributor_region"]
+    return d.groupBy("sales_head_id", "distributor_id", "sales_year", *names).agg(
         F.countDistinct("sales_order_id").alias("total_orders"),
         F.sum("line_total").cast("decimal(38,6)").alias("total_turnover"),
     ).select(

@@ -7,17 +7,19 @@ Each job writes under an output folder the caller names, replaces what it owns i
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockstar.operators.versions import latest_version
 from stockstar.plans import quality, reports
 from stockstar.plans.constraints import ConstraintViolation, constraint_counts, enforce
-from stockstar.plans.core import DISPATCH_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, CoreLayer, number_movements
+from stockstar.plans.core import DISPATCH_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, ORDER_VERSION_COLUMNS, CoreLayer, number_movements
 from stockstar.plans.star import StarLayer
 from stockstar.sources.files import write_tsv
 from stockstar.sources.staging import RAW_ID, RAW_SCHEMAS, RawTables, conform_delivery
-from stockstar.sources.tables import write_clustered, write_table
+from stockstar.sources.tables import publish_version, published_version, read_if_stored, write_clustered, write_table
 
 log = logging.getLogger(__name__)
 
@@ -123,17 +125,19 @@ def core_load_summary(core: CoreLayer, loaded: dict[str, DataFrame]) -> DataFram
 def core_refresh(core: CoreLayer, out_dir: str, gate: bool = True, strict: bool = False) -> DataFrame:
     """Load staging to core in dependency order. The quarantine of rejected rows is written
     first; the constraint gate's counts are written next and must all be zero before any
-    core table is replaced; every core table is then replaced in full. When the gate
-    fails the previous core tables stay as they were (``strict`` raises instead of
-    reporting). Returns loaded and rejected rows per table, as loaded."""
+    core table is replaced; every core table is then written in full to a new version, which
+    is published in one step. When the gate fails the previous core tables stay as they were
+    (``strict`` raises instead of reporting). ``published_core`` names the folder of the
+    published tables. Returns loaded and rejected rows per table, as loaded."""
     tables = core_tables(core)
-    write_table(core.quarantine, f"{out_dir}/core/quarantine")
+    version = f"{out_dir}/core/version-{uuid.uuid4().hex[:12]}"
+    write_table(core.quarantine, f"{version}/quarantine")
     if gate:
         counts = write_table(
             constraint_counts(
                 tables["sales_order"], tables["sales_order_item"], tables["dispatch"], tables["inventory_movement"], tables["product"]
             ),
-            f"{out_dir}/core/constraint_gate",
+            f"{version}/constraint_gate",
         )
         try:
             enforce(counts)
@@ -145,12 +149,18 @@ def core_refresh(core: CoreLayer, out_dir: str, gate: bool = True, strict: bool
     stored = {}
     for name, df in tables.items():
         if name in ("sales_order", "sales_order_item", "dispatch"):
-            stored[name] = write_clustered(df, f"{out_dir}/core/{name}", cluster_by=["sales_order_id"])
+            stored[name] = write_clustered(df, f"{version}/{name}", cluster_by=["sales_order_id"])
         else:
-            stored[name] = write_table(df, f"{out_dir}/core/{name}")
+            stored[name] = write_table(df, f"{version}/{name}")
+    publish_version(core.spark, f"{out_dir}/core_published", version)
     return core_load_summary(core, stored)
 
 
+def published_core(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the core tables that ``core_refresh`` published last under ``out_dir``."""
+    return published_version(spark, f"{out_dir}/core_published")
+
+
 # ---------------------------------------------------------------- star
 
 
@@ -217,25 +227,25 @@ class ReconciliationFailed(RuntimeError):
 
 
 def warehouse_refresh(star: StarLayer, out_dir: str, check: bool = True, strict: bool = False) -> DataFrame:
-    """Rebuild the star in a new folder: dimensions with surrogate keys, then the facts laid
+    """Rebuild the star as a new version: dimensions with surrogate keys, then the facts laid
     out by month of their date. The reports over the new star must reconcile with its
-    facts (the reconciliations are written beside it) before it replaces the published
-    star; otherwise the published star stays as it was (``strict`` raises instead).
-    Returns row counts per table of the star just built."""
-    stage_dir = f"{out_dir}/star_next"
+    facts (the reconciliations are written into its folder) before it is published, in one
+    step; otherwise the published star stays as it was (``strict`` raises instead).
+    ``published_star`` reads the published one. Returns row counts per table of the star just built."""
+    stage_dir = f"{out_dir}/star/version-{uuid.uuid4().hex[:12]}"
     written = {}
     for name in STAR_TABLES[:6]:
         written[name] = write_table(getattr(star, name), f"{stage_dir}/{name}")
     fs = star.keyed_fact_sales.withColumn("order_month", F.floor(F.col("order_date_key") / 100).cast("int"))
-    written["fact_sales"] = write_clustered(fs, f"{stage_dir}/fact_sales", partition_by=["order_month"], sort_by=["order_date_key"])
+    written["fact_sales"] = write_clustered(fs, f"{stage_dir}/fact_sales", partition_by=["order_month"], cluster_by=["order_date_key", "sales_order_item_id"])
     fm = star.keyed_fact_inventory_movement.withColumn("movement_month", F.floor(F.col("movement_date_key") / 100).cast("int"))
     written["fact_inventory_movement"] = write_clustered(
-        fm, f"{stage_dir}/fact_inventory_movement", partition_by=["movement_month"], sort_by=["movement_date_key"]
+        fm, f"{stage_dir}/fact_inventory_movement", partition_by=["movement_month"], cluster_by=["movement_date_key", "reference_id", "product_id"]
     )
     stored = StoredStar(star.spark, stage_dir)
     if check:
-        sales = write_table(sales_view_totals(stored), f"{out_dir}/reconciliation/sales_views")
-        inv = write_table(inventory_view_totals(stored), f"{out_dir}/reconciliation/inventory_views")
+        sales = write_table(sales_view_totals(stored), f"{stage_dir}/reconciliation/sales_views")
+        inv = write_table(inventory_view_totals(stored), f"{stage_dir}/reconciliation/inventory_views")
         bad_sales = sales.where((F.col("difference") != 0) | F.col("difference").isNull()).count()
         bad_inv = inv.where(
             ~(
@@ -250,16 +260,14 @@ def warehouse_refresh(star: StarLayer, out_dir: str, check: bool = True, strict:
                 raise ReconciliationFailed(message)
             log.warning(message)
             return _row_counts(stored)
-    published = f"{out_dir}/star"
-    for name in STAR_TABLES:
-        src = star.spark.read.parquet(f"{stage_dir}/{name}")
-        if name == "fact_sales":
-            write_table(src, f"{published}/{name}", partition_by=["order_month"])
-        elif name == "fact_inventory_movement":
-            write_table(src, f"{published}/{name}", partition_by=["movement_month"])
-        else:
-            write_table(src, f"{published}/{name}")
-    return _row_counts(StoredStar(star.spark, published))
+    publish_version(star.spark, f"{out_dir}/star_published", stage_dir)
+    return _row_counts(stored)
+
+
+def published_star(spark: SparkSession, out_dir: str) -> StoredStar | None:
+    """The star that ``warehouse_refresh`` published last under ``out_dir``."""
+    path = published_version(spark, f"{out_dir}/star_published")
+    return StoredStar(spark, path) if path else None
 
 
 def _row_counts(stored: StoredStar) -> DataFrame:
@@ -288,16 +296,36 @@ def report_views_publish(spark: SparkSession, star, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental orders
 
 
-def merge_orders(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Merge a delivery of staged orders into the current staged versions: per order id
-    the row with the latest ``loaded_at`` wins. The merge is idempotent and order-free
-    (merging a delivery again, or an older one after a newer, changes nothing)."""
-    from stockstar.operators.versions import latest_version
-
-    both = delivery if current is None else current.unionByName(delivery)
-    return latest_version(both, ["sales_order_id"])
+ORDERS_PER_BLOCK = 1 << 22  # order ids that share a folder of the stored orders
 
 
 def deliveries(orders_raw: DataFrame) -> DataFrame:
-    """The delivery log: one row per day of ``loaded_at`` with its row count."""
+    """One row per day of ``loaded_at`` with its row count."""
     return orders_raw.groupBy(F.to_date("loaded_at").alias("delivery_date")).agg(F.count(F.lit(1)).alias("delivered_rows"))
+
+
+def merge_orders(orders_raw: DataFrame, out_dir: str) -> DataFrame:
+    """Merge the deliveries that ``delivery_log`` doesn't hold yet into the stored orders.
+
+    Per order id the row with the latest ``loaded_at`` wins, whatever the order of the deliveries.
+    Orders are stored in blocks of ids and only the blocks that a delivery touches are rewritten.
+    A day counts as merged with its number of rows: when more rows arrive for it, it is merged
+    again. A run that fails before it writes the log is repeated without harm. Returns the stored
+    orders, one row each."""
+    spark, table, log_path = orders_raw.sparkSession, f"{out_dir}/core_orders", f"{out_dir}/delivery_log"
+    days, merged, stored = deliveries(orders_raw), read_if_stored(spark, log_path), read_if_stored(spark, table)
+    if merged is not None:
+        same = days["delivery_date"].eqNullSafe(merged["delivery_date"]) & (days["delivered_rows"] == merged["delivered_rows"])
+        days = days.join(merged, same, "left_anti")
+    days = write_table(days, f"{out_dir}/new_deliveries")
+    if days.isEmpty():
+        return stored.drop("id_block") if stored is not None else orders_raw.select(*ORDER_VERSION_COLUMNS)
+    fresh = orders_raw.join(days, F.to_date("loaded_at").eqNullSafe(F.col("delivery_date")), "left_semi").select(*ORDER_VERSION_COLUMNS)
+    fresh = fresh.withColumn("id_block", F.floor(F.col("sales_order_id") / ORDERS_PER_BLOCK).cast("int"))
+    if stored is not None:
+        touched = fresh.select("id_block").distinct()
+        fresh = fresh.unionByName(stored.join(touched, stored["id_block"].eqNullSafe(touched["id_block"]), "left_semi"))
+    latest = latest_version(fresh, ["sales_order_id", "id_block"]).repartitionByRange("sales_order_id")
+    latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(table)
+    days.write.mode("append").parquet(log_path)
+    return spark.read.parquet(table).drop("id_block")

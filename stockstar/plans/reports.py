@@ -267,16 +267,22 @@ def product_performance(star) -> DataFrame:
 
 def sales_head_performance(star) -> DataFrame:
     """Per month × selling sales head: distinct orders and active distributors, lines,
-    quantity, sales, mean line; ranks within the month by sales and by quantity."""
+    quantity, sales, mean line; ranks within the month by sales and by quantity.
+
+    Lines are summed per order and orders per distributor first, so that counting both needs no
+    copies of the fact's rows."""
     f = star.fact_sales.withColumn("month_key", month_key_of("order_date_key"))
-    agg = f.groupBy("month_key", "sales_head_id").agg(
-        F.countDistinct("sales_order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_order_lines"),
-        F.countDistinct("distributor_id").alias("active_distributors"),
+    sums = [F.sum(c).alias(c) for c in ("n_lines", "quantity", "line_total")]
+    orders = f.withColumn("n_lines", F.lit(1)).groupBy("sales_order_id", "month_key", "sales_head_id", "distributor_id").agg(*sums)
+    buyers = orders.groupBy("month_key", "sales_head_id", "distributor_id").agg(F.count(F.lit(1)).alias("n_orders"), *sums)
+    agg = buyers.groupBy("month_key", "sales_head_id").agg(
+        F.sum("n_orders").alias("total_orders"),
+        F.sum("n_lines").alias("total_order_lines"),
+        F.count(F.lit(1)).alias("active_distributors"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
         F.sum("line_total").cast("decimal(24,2)").alias("total_sales"),
-        _mean6("line_total").alias("avg_line_sales"),
     )
+    agg = agg.withColumn("avg_line_sales", divide_half_up("total_sales", "total_order_lines", 2, 6, "decimal(18,6)"))
     head = F.broadcast(star.dim_sales_head.select("sales_head_id", "sales_head_name", "branch_name", "region_name"))
     return agg.join(head, "sales_head_id").select(
         *month_columns(),

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> DataFrame:
@@ -39,6 +41,29 @@ def write_clustered(
     return write_table(out, path, "overwrite", partition_by)
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing is stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def publish_version(spark: SparkSession, log_path: str, version_path: str) -> None:
+    """Make the tables under ``version_path`` the published ones by adding a row to the log at
+    ``log_path``. Readers see the old version until that single file is in place."""
+    row = spark.range(1).select(F.lit(version_path).alias("path"), F.current_timestamp().alias("published_at"))
+    row.coalesce(1).write.mode("append").parquet(log_path)
+
+
+def published_version(spark: SparkSession, log_path: str) -> str | None:
+    """The folder published last, or None when there is none yet."""
+    log = read_if_stored(spark, log_path)
+    return log.agg(F.max_by("path", "published_at")).first()[0] if log is not None else None
+
+
 def publish_views(spark: SparkSession, namespaces: Sequence[str], views: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     """Create the namespaces when absent and create or replace each named view.
 
