@@ -46,10 +46,10 @@ def sales_lines(core: CoreLayer) -> DataFrame:
     distributor's own region and owner, which the sales fact needs for its flags.
 
     Orders take on their distributor, head and branch before they meet their lines. A
-    distributor with a large share of all orders therefore meets others only in the join of the
-    orders, which adaptive execution can split, and the result is spread by order id. Sales
-    heads, branches and products are bounded masters and are broadcast; distributors grow with
-    the business and are left to the optimizer's size estimate and adaptive execution.
+    distributor with a large share of all orders therefore never gathers its lines in one task:
+    the result is spread by order id. Sales heads, branches and products are bounded masters and
+    are broadcast; distributors grow with the business and are left to the optimizer's size
+    estimate and adaptive execution.
     """
     orders = core.orders_untotalled.select(
         "sales_order_id", "order_number", "order_date", "order_status", "distributor_id", "sales_head_id"
