@@ -1,8 +1,8 @@
 """Secrets in text: fixed patterns, and novelty under dictionary-primed compression.
 
 The patterns find assigned passwords and keys, access keys and long hexadecimal strings. Beyond
-them, a candidate is any long token of letters and digits that follows a sensitive word. It is
-compressed behind the text around it, with a dictionary of identifiers that code is full of. An
+them, a candidate is any long token of letters and digits that follows a sensitive word, also a
+word inside another token, as in the name of a key. It is compressed behind the text around it, with a dictionary of identifiers that code is full of. An
 ordinary name costs few more bytes, as it repeats what the compressor knows. A random string
 doesn't compress, and is reported.
 """
@@ -25,7 +25,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "novel")
 
-SENSITIVE = re.compile(r"(?:key|secret|token|passw|passphrase|credential|bearer|authorization|private)[a-z_]*\W{1,6}(?:is\W+|basic\W+|bearer\W+)?([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE | re.ASCII)
+# Only the word itself is consumed: what follows it can hold the next sensitive word.
+SENSITIVE = re.compile(r"(?:key|secret|token|passw|passphrase|credential|bearer|authorization|private)(?=[a-z_]*\W{1,6}(?:is\W+|basic\W+|bearer\W+)?([A-Za-z0-9+/_=-](?:\.?[A-Za-z0-9+/_=-]){15}))", re.IGNORECASE | re.ASCII)
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+(?:\.[A-Za-z0-9+/_=-]+)*")
+LEAST_CHARS = 16
 IDENTIFIERS = b"""public private protected static final class interface import return function const void string
 boolean integer get set add remove update delete create find load save read write open close start stop user name
 value index count size length type data list map array item node parent child key token secret password credential
@@ -56,6 +59,32 @@ def _long_hex(text: str) -> bool:
     return b"x" * 24 in text.encode("utf-8", "surrogatepass").translate(_HEX_MARKS)
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the tokens behind sensitive words. A token is followed by its sections, if it
+    holds further sensitive words, and by its parts between dots."""
+    words: dict[int, int] = {}  # where a candidate starts, and the first sensitive word before it
+    for m in SENSITIVE.finditer(text):
+        words.setdefault(m.start(1), m.start())
+    tokens: dict[int, list[int]] = {}  # the end of each token, and the candidates that start in it
+    end = 0
+    for start in sorted(words):
+        if start >= end:
+            end = TOKEN.match(text, start).end()
+        tokens.setdefault(end, []).append(start)
+    for end, starts in tokens.items():
+        sections = [(s, max(s, words[after]) if after < end else end) for s, after in zip(starts, [*starts[1:], end])]
+        yield starts[0], end
+        if len(sections) > 1:
+            yield from sections
+        for section in sections:
+            yield from _parts(text, *section)
+
+
+def _parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The parts between dots, if there are several."""
+    return [m.span() for m in re.compile(r"[^.]+").finditer(text, start, end)] if "." in text[start:end] else []
+
+
 class Novelty:
     """Finds candidates that stay incompressible next to what surrounds them."""
 
@@ -65,17 +94,22 @@ class Novelty:
 
     def spans(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         found = []
-        for m in SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            token = m[1]
-            if any(s < end and start < e for s, _, e in known) or not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
+        for start, end in _candidates(text):
+            if any(s < end and start < e for s, _, e in (*known, *found)):
                 continue
-            around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode("utf-8", "replace")
-            more = len(self.compress(around + token.encode())) - len(self.compress(around))
-            if more >= NOVEL_SHARE * len(token):
+            # One random part, such as a signature, is enough to report the whole token.
+            if any(self.is_novel(text, *span) for span in [(start, end), *_parts(text, start, end)]):
                 found.append((start, 3, end))
         return found
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        token = text[start:end]
+        if len(token) < LEAST_CHARS or not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
+            return False
+        around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode("utf-8", "replace")
+        more = len(self.compress(around + token.encode())) - len(self.compress(around))
+        return more >= NOVEL_SHARE * len(token)
+
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where secrets stand in each text: n_assign, n_access and n_hex count what the patterns find;
