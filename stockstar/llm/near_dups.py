@@ -150,6 +150,13 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     for each row of ``docs``: the id, n_shingles and component_id, the smallest id of the group.
     Repeated rows are in one group. Other columns are ignored.
     """
+    groups = _grouped(docs, words, percent, id_col, text_col)
+    return groups.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """What near_groups returns, as id, size and component_id, with the digest of each row's set and
+    whether a row with this id and set stays when one of each group is kept."""
     sc = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     heads = stored(_sets(texts, words, percent, sc.broadcast(_commonness(texts, words))), "shingle-sets")
@@ -185,21 +192,38 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         roots = components(links.union(more)) if not more.isEmpty() else roots
 
     named = stored(nodes.select("digest", "node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-sets")
-    firsts = stored(named.groupBy("root").agg(F.min("id").alias("component_id")), "components")
-    found = stored(named.join(firsts, "root").select("digest", "component_id"), "set-components")
-    own = F.when(F.col("size") == 0, F.col("id")).otherwise(F.col("component_id"))
-    return heads.select("id", "digest", "size").join(found, "digest", "left").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), own.alias("component_id"))
+    # Different sets can have the same smallest id, so the first of a group is an id and a set.
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "digest")))
+    firsts = stored(named.groupBy("root").agg(first.alias("first")), "components")
+    is_first = F.col("digest") == F.col("first.digest")
+    found = stored(named.join(firsts, "root").select("digest", F.col("first.id").alias("component_id"), is_first.alias("is_first")), "set-components")
+    no_words = F.col("size") == 0
+    own = F.when(no_words, F.col("id")).otherwise(F.col("component_id"))
+    stays = no_words | (F.col("is_first") & (F.col("id") == F.col("component_id")))
+    return heads.select("id", "digest", "size").join(found, "digest", "left").select("id", "size", own.alias("component_id"), "digest", stays.alias("stays"))
+
+
+def _set_digest(words: int):
+    @F.arrow_udf("binary")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([xxhash.xxh3_128_digest(shingles(t.as_py(), words).tobytes()) for t in texts], pa.binary())
+
+    return digest
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs``, all columns, without the documents that have a near duplicate of a smaller id in
-    their group (see ``near_groups``). Rows that share this smallest id are reduced to one.
-    Documents without an id all stay."""
-    groups = stored(near_groups(docs, words, percent, id_col, text_col), "near-groups").withColumnRenamed(id_col, "_id")
-    gone = groups.where(F.col("_id") != F.col("component_id")).select("_id").distinct()
-    out = docs.join(gone, F.col(id_col) == F.col("_id"), "left_anti")
-    repeated = stored(groups.where("_id is not null").groupBy("_id").count().where("count > 1").select("_id"), "repeated-ids")
+    """``docs``, all columns, with one document left of each group (see ``near_groups``): the one with
+    the smallest id. Rows that share an id but hold different texts are judged apart; those that
+    share id and shingles are reduced to one. Documents without an id all stay."""
+    groups = stored(_grouped(docs, words, percent, id_col, text_col).select(F.col("id").alias("_id"), F.col("digest").alias("_set"), "stays").where("_id is not null"), "near-groups")
+    ids = stored(groups.groupBy("_id").agg(F.count("*").alias("rows"), F.bool_or("stays").alias("some_stay")).where("rows > 1 or not some_stay"), "near-ids")
+    same_id = F.col(id_col) == F.col("_id")
+    out = docs.join(ids, same_id, "left_anti")
+    repeated = stored(ids.where("some_stay").select("_id"), "repeated-ids")
     if repeated.isEmpty():
         return out
-    again = out.join(repeated, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
-    return out.join(repeated, F.col(id_col) == F.col("_id"), "left_anti").unionByName(again)
+    # Rows that share an id are told apart by their shingles.
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    rows = docs.join(repeated, same_id, "left_semi").withColumn("_digest", _set_digest(words)(text))
+    rows = rows.join(groups.where("stays"), same_id & (F.col("_digest") == F.col("_set")), "left_semi")
+    return out.unionByName(rows.dropDuplicates([id_col, "_digest"]).drop("_digest"))
