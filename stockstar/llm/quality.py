@@ -3,20 +3,20 @@
 Each document gets a few measures. For each language and source, mergeable quantile sketches
 of these measures are gathered in one pass. A limit lies three interquartile ranges outside
 the quartiles, so it moves with what is usual in that language and source, and a document
-is dropped only when it is far from its peers. Sketches of small groups are merged into
-their language's, and those of small languages into the whole corpus's. Only DataFrame
-operations are used.
+is dropped only when it is far from its peers. Few documents say little about what is usual, so a
+group's limits are blended with its language's, and these with the whole corpus's: the more
+documents a group has, the more its own limits count. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstar.llm.common import WORD, stored, text_of
 
 SKETCH_K = 800  # quantiles are exact up to this many documents, and within 0.4 % beyond
-MIN_GROUP = 200
+EVEN_WEIGHT = 40  # documents with which own limits count as much as the wider group's
 REACH = 3.0
 
 # measure: (expression, least distance of a limit from the quartile, whether low values fail too)
@@ -52,21 +52,31 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return out.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)).drop("_repeats")
 
 
+def _blended(own: Column, wider: Column | None, n: Column) -> Column:
+    """A limit between that of n documents and that of the wider group, if there is one. The weight
+    rises steeply: among ten documents a quarter can be bad by chance, among a hundred hardly."""
+    return own if wider is None else wider + F.coalesce((own - wider) / (1 + F.pow(EVEN_WEIGHT / F.nullif(n, F.lit(0)), F.lit(3))), F.lit(0.0))
+
+
 def limits(measured: DataFrame) -> DataFrame:
     """Lower and upper limit of every rule for each language and source."""
     rules = list(RULES)
-    sketches = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(r, F.lit(SKETCH_K)).alias(r) for r in rules])
+    sketches = measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(r, F.lit(SKETCH_K)).alias(r) for r in rules])
     sketches = stored(sketches, "quality-sketches")
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(r, F.lit(SKETCH_K)).alias(r) for r in rules]]
+    merged = [F.kll_merge_agg_double(r, F.lit(SKETCH_K)).alias(r) for r in rules]
     by_lang, overall = sketches.groupBy("lang").agg(*merged), sketches.agg(*merged)
     wide = sketches.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(overall.alias("a")))
     out = []
     for rule, (_, least, low_too) in RULES.items():
-        pick = F.when(F.col("s.n") >= MIN_GROUP, F.col(f"s.{rule}")).when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{rule}")).otherwise(F.col(f"a.{rule}"))
-        # A group without a single value has an empty sketch, which has no quantiles.
-        at = lambda q, s=pick: F.when(F.kll_sketch_get_n_double(s) > 0, F.kll_sketch_get_quantile_double(s, F.lit(q)))
-        width = F.greatest(REACH * (at(0.75) - at(0.25)), F.lit(least))
-        out += [(at(0.75) + width).alias(f"{rule}_max"), (at(0.25) - width if low_too else F.lit(None).cast("double")).alias(f"{rule}_min")]
+        high = low = None
+        for level in ("a", "l", "s"):  # from the whole corpus to the group
+            sketch = F.col(f"{level}.{rule}")
+            n = F.kll_sketch_get_n_double(sketch)
+            # A group without a single value has an empty sketch, which has no quantiles.
+            at = lambda q, s=sketch, n=n: F.when(n > 0, F.kll_sketch_get_quantile_double(s, F.lit(q)))
+            width = F.greatest(REACH * (at(0.75) - at(0.25)), F.lit(least))
+            high, low = _blended(at(0.75) + width, high, n), _blended(at(0.25) - width, low, n)
+        out += [high.alias(f"{rule}_max"), (low if low_too else F.lit(None).cast("double")).alias(f"{rule}_min")]
     return wide.select("s.lang", "s.source", *out)
 
 
