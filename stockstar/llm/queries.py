@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstar.llm import exact_dedup, lattice_lm, line_dedup, mixing, near_dups, piece_codec, quality, secrets, token_counts, toxicity
+from stockstar.llm import exact_dedup, lattice_lm, line_dedup, mixing, near_dups, passage_dedup, periodic_runs, piece_codec, quality, secrets, token_counts, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,27 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with the same text but for white space, and which one stays."""
     return exact_dedup.exact_groups(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur more than once."""
+    return passage_dedup.without_repeats(documents(spark, folder), length=35, with_text=False)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each of ``docs`` has, its longest one, and hashes of all runs and of the collapsed
+    text. Of equally long runs the first counts, then the one with the shorter period."""
+    found = periodic_runs.find_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    found = found.withColumns({"best": best, "runs_sha256": F.sha2(F.array_join(lines, ""), 256), "collapsed_sha256": F.sha2("collapsed", 256)})
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
