@@ -100,19 +100,19 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def kept_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``, all columns, with one row left of each group of equal texts (see ``exact_groups``)."""
-    groups = stored(exact_groups(docs, id_col, text_col), "exact-groups").withColumnRenamed(id_col, "_id")
-    ids = stored(groups.groupBy("_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("some_kept")), "exact-ids")
-    same_id = F.col(id_col).eqNullSafe(F.col("_id"))
+    groups = stored(exact_groups(docs, id_col, text_col), "exact-groups").withColumnRenamed(id_col, "_group_id")
+    ids = stored(groups.groupBy("_group_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("some_kept")), "exact-ids")
+    same_id = F.col(id_col).eqNullSafe(F.col("_group_id"))
     out = docs.join(ids.where("rows > 1 or not some_kept"), same_id, "left_anti")
-    repeated = stored(ids.where("rows > 1 and some_kept").select("_id"), "repeated-ids")
+    repeated = stored(ids.where("rows > 1 and some_kept").select("_group_id"), "repeated-ids")
     if repeated.isEmpty():
         return out
     # Rows that share an id are told apart by their text.
     digest = F.sha2(F.regexp_replace(text_of(text_col), SPACES, "").cast("binary"), 256)
-    rows = docs.join(repeated, same_id, "left_semi").withColumns({"_digest": digest, "_length": F.length(text_of(text_col))})
-    best = groups.where("kept").select("_id", "text_sha256", F.col("n_chars").alias("_most"))
-    rows = rows.join(best, same_id & (F.col("_digest") == F.col("text_sha256")) & (F.col("_length") == F.col("_most")), "left_semi")
-    return out.unionByName(rows.dropDuplicates([id_col, "_digest"]).drop("_digest", "_length"))
+    rows = docs.join(repeated, same_id, "left_semi").withColumns({"_group_digest": digest, "_group_chars": F.length(text_of(text_col))})
+    best = groups.where("kept").select("_group_id", F.col("text_sha256").alias("_kept_digest"), F.col("n_chars").alias("_kept_chars"))
+    rows = rows.join(best, same_id & (F.col("_group_digest") == F.col("_kept_digest")) & (F.col("_group_chars") == F.col("_kept_chars")), "left_semi")
+    return out.unionByName(rows.dropDuplicates([id_col, "_group_digest"]).drop("_group_digest", "_group_chars"))
 
 
 def _names_by_content(docs, heads, names, shared, placed, text_col, id_col, block_bytes, fingerprint) -> DataFrame:

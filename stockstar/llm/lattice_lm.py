@@ -75,7 +75,7 @@ def _with_lattice(words: DataFrame, vocabulary) -> DataFrame:
     """``words`` with the log probability that the pieces give to each word."""
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembered(Lattice(vocabulary.value).log_probability, 100_000)
+        known = Remembered(Lattice(vocabulary.value).log_probability)
         for batch in batches:
             values = pa.array([known[w] for w in batch.column("word").to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, "lattice"])

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockstar.llm.pieces import SPACE, Remembered, Vocabulary, load_vocabulary
+from stockstar.llm.pieces import SPACE, Remembered, Vocabulary, kept_in_worker, load_vocabulary
 
 SLICE_ROWS = 500  # texts in a result batch
 
@@ -95,16 +95,6 @@ class PieceTransducer:
                 j += 1
 
 
-_TRANSDUCERS: list[PieceTransducer] = []
-
-
-def _transducer(vocabulary: Vocabulary) -> PieceTransducer:
-    """This worker process's transducer, kept from task to task."""
-    if not _TRANSDUCERS or _TRANSDUCERS[0].vocabulary is not vocabulary:
-        _TRANSDUCERS[:] = [PieceTransducer(vocabulary)]
-    return _TRANSDUCERS[0]
-
-
 def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece ids of every text, and whether decoding them gives the text back.
 
@@ -116,7 +106,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(vocabulary.value)
+        transducer = kept_in_worker(vocabulary.value, PieceTransducer)
         for whole in batches:
             for at in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(at, SLICE_ROWS)
@@ -139,7 +129,7 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col:
     rows = encoded.select(F.col(id_col).alias("id"), F.coalesce(F.col(ids_col), F.array().cast("array<int>")).alias("ids"))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(vocabulary.value)
+        transducer = kept_in_worker(vocabulary.value, PieceTransducer)
         for batch in batches:
             texts = [transducer.decode(np.array(ids.as_py(), np.int32)) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -59,21 +60,41 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(pieces, ranks, tuple(i for i, p in enumerate(model.pieces) if p.type == BYTE), rules.add_dummy_prefix)
 
 
+def _bytes_of(value) -> int:
+    """About how much memory a value takes, with what is inside lists and tuples."""
+    inside = sum(map(_bytes_of, value)) if isinstance(value, (tuple, list)) else 0
+    return sys.getsizeof(value) + inside
+
+
 class Remembered(dict):
-    """A function's results by argument. Once ``most`` are held they become the older half, and
-    of these only what is asked for again is kept. So memory stays bounded and frequent words
-    are worked out once."""
+    """A function's results by argument, in at most about ``room`` bytes. Once half of it is full, what is held
+    becomes the older half, and of this only what is asked for again is kept. So frequent words are worked out
+    once, and long ones can't fill the memory."""
 
-    def __init__(self, function: Callable, most: int = 500_000):
+    def __init__(self, function: Callable, room: int = 32 << 20):
         super().__init__()
-        self.function, self.most, self.older = function, most, {}
+        self.function, self.room, self.used, self.older = function, room, 0, {}
 
     def __missing__(self, key):
         value = self.older.pop(key, None)
         if value is None:
             value = self.function(key)
-        if len(self) >= self.most:
+        if self.used >= self.room / 2:
             self.older = dict(self)
             self.clear()
+            self.used = 0
+        self.used += _bytes_of(key) + _bytes_of(value) + 100  # and its place in the table
         self[key] = value
         return value
+
+
+_KEPT: list = []
+
+
+def kept_in_worker(model, build: Callable):
+    """What ``build`` makes of a model, kept in this Python worker from task to task. A worker keeps one thing at a
+    time: what another operator left is freed first."""
+    if not _KEPT or _KEPT[0] is not model:
+        _KEPT.clear()
+        _KEPT[:] = [model, build(model)]
+    return _KEPT[1]

@@ -1,7 +1,7 @@
 """Secrets in text: fixed patterns, and novelty under dictionary-primed compression.
 
 The patterns find assigned passwords and keys, access keys and long hexadecimal strings. Beyond
-them, a candidate is any long token of letters and digits that follows a sensitive word, also a
+them, a candidate is any long token that follows a sensitive word, also a
 word inside another token, as in the name of a key. It is compressed behind the text around it, with a dictionary of identifiers that code is full of. An
 ordinary name costs few more bytes, as it repeats what the compressor knows. A random string
 doesn't compress, and is reported.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,8 +26,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "novel")
 
-# Only the word itself is consumed: what follows it can hold the next sensitive word.
-SENSITIVE = re.compile(r"(?:key|secret|token|passw|passphrase|credential|bearer|authorization|private)(?=[a-z_]*\W{1,6}(?:is\W+|basic\W+|bearer\W+)?([A-Za-z0-9+/_=-](?:\.?[A-Za-z0-9+/_=-]){15}))", re.IGNORECASE | re.ASCII)
+SENSITIVE = re.compile(r"key|secret|token|passw|passphrase|credential|bearer|authorization|private", re.IGNORECASE | re.ASCII)
+NAME = re.compile(r"[A-Za-z_]*")  # the rest of the name in which a sensitive word stands
+VALUE = re.compile(r"\W{1,6}(?:is\W+|basic\W+|bearer\W+)?([A-Za-z0-9+/_=-](?:\.?[A-Za-z0-9+/_=-]){15})", re.IGNORECASE | re.ASCII)
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+(?:\.[A-Za-z0-9+/_=-]+)*")
 LEAST_CHARS = 16
 IDENTIFIERS = b"""public private protected static final class interface import return function const void string
@@ -37,6 +39,8 @@ builder provider repository context default_value get_value set_value user_name
 password_reset_handler private_key_path authentication_service ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789"""
 AROUND = 256  # characters of surrounding text that prime the compressor on each side
 NOVEL_SHARE = 0.7  # bytes that a candidate adds for each of its characters
+# Letters alone may be a word or name that the compressor hasn't met. They must be novel throughout and mix cases.
+NOVEL_SHARE_OF_LETTERS = 0.9
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -63,8 +67,13 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
     """(start, end) of the tokens behind sensitive words. A token is followed by its sections, if it
     holds further sensitive words, and by its parts between dots."""
     words: dict[int, int] = {}  # where a candidate starts, and the first sensitive word before it
-    for m in SENSITIVE.finditer(text):
-        words.setdefault(m.start(1), m.start())
+    named = 0
+    for word in SENSITIVE.finditer(text):
+        if word.start() < named:
+            continue  # another word of the same name
+        named = NAME.match(text, word.end()).end()
+        if value := VALUE.match(text, named):
+            words.setdefault(value.start(1), word.start())
     tokens: dict[int, list[int]] = {}  # the end of each token, and the candidates that start in it
     end = 0
     for start in sorted(words):
@@ -94,21 +103,32 @@ class Novelty:
 
     def spans(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         found = []
+        taken: list[tuple[int, int]] = []  # what is known or found, as (end, start) without overlaps
+        for start, _, end in known:
+            if taken and start < taken[-1][0]:
+                taken[-1] = max(taken[-1][0], end), taken[-1][1]
+            else:
+                taken.append((end, start))
         for start, end in _candidates(text):
-            if any(s < end and start < e for s, _, e in (*known, *found)):
+            at = bisect_right(taken, (start, end))
+            if at < len(taken) and taken[at][1] < end:
                 continue
             # One random part, such as a signature, is enough to report the whole token.
             if any(self.is_novel(text, *span) for span in [(start, end), *_parts(text, start, end)]):
                 found.append((start, 3, end))
+                taken.insert(at, (end, start))
         return found
 
     def is_novel(self, text: str, start: int, end: int) -> bool:
         token = text[start:end]
-        if len(token) < LEAST_CHARS or not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
+        letters, share = re.search("[A-Za-z]", token), NOVEL_SHARE
+        if letters and not re.search("[0-9]", token):
+            letters, share = re.search("[a-z]", token) and re.search("[A-Z]", token), NOVEL_SHARE_OF_LETTERS
+        if len(token) < LEAST_CHARS or not letters:
             return False
         around = (text[max(0, start - AROUND) : start] + text[end : end + AROUND]).encode("utf-8", "replace")
         more = len(self.compress(around + token.encode())) - len(self.compress(around))
-        return more >= NOVEL_SHARE * len(token)
+        return more >= share * len(token)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

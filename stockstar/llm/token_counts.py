@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockstar.llm.pieces import Remembered, Vocabulary, load_vocabulary
+from stockstar.llm.pieces import Remembered, Vocabulary, kept_in_worker, load_vocabulary
 
 
 def count_segment(vocabulary: Vocabulary, segment: str) -> int:
@@ -46,6 +46,10 @@ def count_segment(vocabulary: Vocabulary, segment: str) -> int:
     return size - merges + sum(len(c.encode("utf-8", "surrogatepass")) - 1 for c in alone)
 
 
+def _remembered_counts(vocabulary: Vocabulary) -> Remembered:
+    return Remembered(lambda segment: count_segment(vocabulary, segment))
+
+
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens) of each text.
 
@@ -59,7 +63,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, id_col: st
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary.value
-        counts = _remembered_counts(words)
+        counts = kept_in_worker(words, _remembered_counts)
         for batch in batches:
             tokens = [sum(map(counts.__getitem__, words.segments(words.normalised(t.as_py())))) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())], ["id", "n_bytes", "n_tokens"])
@@ -67,13 +71,3 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, id_col: st
     kind = rows.schema["id"].dataType.simpleString()
     out = rows.mapInArrow(counted, f"id {kind}, n_bytes long, n_tokens long")
     return out.select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
-
-
-_COUNTS: list[tuple[Vocabulary, Remembered]] = []
-
-
-def _remembered_counts(vocabulary: Vocabulary) -> Remembered:
-    """The counts that this worker process has found, kept from task to task."""
-    if not _COUNTS or _COUNTS[0][0] is not vocabulary:
-        _COUNTS[:] = [(vocabulary, Remembered(lambda segment: count_segment(vocabulary, segment)))]
-    return _COUNTS[0][1]

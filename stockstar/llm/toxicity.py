@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockstar.llm.pieces import Remembered
+from stockstar.llm.pieces import Remembered, kept_in_worker
 
 MAX_TOXIC, MAX_ORDINARY = 2500, 7500  # documents that the model learns from, at most
 ORDINARY_BYTES, TOXIC_BYTES = 112_640, 16_384
@@ -57,7 +57,7 @@ class ToxicityModel:
             a, b = len(ordinary(window)), len(toxic(window))
             return min(max(b - least - 4, 0), LENGTHS - 1) * GAINS + min(max(a - b, -4), GAINS - 5) + 4
 
-        return Remembered(cell, 300_000)
+        return Remembered(cell)
 
     def score(self, cells: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(_features(cells, self.evidence) @ self.weights, -50, 50))))
@@ -147,16 +147,11 @@ def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id",
     return docs.withColumn("score", scored).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-_CELLS: list = []
-
-
 def _scorer(shared):
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        if not _CELLS or _CELLS[0] is not model:
-            _CELLS[:] = [model, model.cells()]
-        cell = _CELLS[1].__getitem__
+        cell = kept_in_worker(model, ToxicityModel.cells).__getitem__
         for texts in batches:
             yield pa.array([model.score(np.array([*map(cell, WORDS.findall(t.as_py().lower()))], np.int64)) for t in texts], pa.float64())
 
