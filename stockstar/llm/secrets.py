@@ -38,7 +38,7 @@ authorization bearer request response client server session config settings mana
 builder provider repository context default_value get_value set_value user_name access_token_provider secret_manager
 password_reset_handler private_key_path authentication_service ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789"""
 AROUND = 256  # characters of surrounding text that prime the compressor on each side
-NOVEL_SHARE = 0.7  # bytes that a candidate adds for each of its characters
+NOVEL_SHARE = 0.62  # bytes that a candidate adds for each of its characters
 # Letters alone may be a word or name that the compressor hasn't met. They must be novel throughout and mix cases.
 NOVEL_SHARE_OF_LETTERS = 0.9
 
