@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstar.plans import analyses, credit, loads, operational, reports, stock_history, versions
+from stockstar.plans import analyses, credit, forecast, loads, operational, reports, stock_history, versions
 from stockstar.plans.core import MOVEMENT_COLUMNS, product_of_sku
 from stockstar.plans.star import DISTRIBUTOR_DIM_COLUMNS, GODOWN_DIM_COLUMNS, MOVEMENT_FACT_COLUMNS, SALES_FACT_COLUMNS
 from stockstar.sources.tables import write_table
@@ -92,13 +92,13 @@ def order_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 
 
 def refresh_order_totals(spark: SparkSession, base_dir: str, previous: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
-    """Each core order's total: the rounded sum of its lines. An order without lines keeps its total
-    in ``previous`` (sales_order_id, total_amount), else it has none."""
+    """Store the core orders with refreshed totals; returns the totals. A total is the rounded sum of the
+    order's lines. An order without lines keeps its total in ``previous`` (sales_order_id, total_amount), else it has none."""
     from stockstar.plans import core as plans
 
     core = _wh(spark, base_dir).core
-    totals = plans.refresh_order_totals(core.orders_untotalled, core.lines, previous).select("sales_order_id", "total_amount")
-    return write_table(totals, f"{_out(spark, out_dir, 'totals')}/core/sales_order_total")
+    orders = plans.refresh_order_totals(core.orders_untotalled, core.lines, previous).select(*plans.ORDER_COLUMNS, "total_amount")
+    return write_table(orders, f"{_out(spark, out_dir, 'totals')}/core/sales_order").select("sales_order_id", "total_amount")
 
 
 def dispatch_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -187,6 +187,25 @@ def receivables_ageing(spark: SparkSession, base_dir: str, as_of: date = credit.
     return credit.receivables_ageing(core.distributors, core.orders, core.payments, as_of)
 
 
+def unpaid_order_reminders(spark: SparkSession, base_dir: str, as_of: date = credit.AS_OF, credit_days: int = 30) -> DataFrame:
+    """Orders still unpaid after the credit period, per sales head."""
+    core = _wh(spark, base_dir).core
+    return credit.unpaid_orders(core.orders, core.payments, core.distributors, core.sales_heads, as_of, credit_days)
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored fact that follows every order through dispatch to full payment."""
+    core = _wh(spark, base_dir).core
+    return write_table(credit.order_lifecycle(core.orders, core.dispatches, core.payments), f"{_out(spark, out_dir, 'lifecycle')}/fact_order_lifecycle")
+
+
+def demand_forecast(spark: SparkSession, base_dir: str, cutoff: date = forecast.CUTOFF, horizon: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Quantity that each product will sell in the months after ``cutoff``. The monthly history is stored."""
+    core = _wh(spark, base_dir).core
+    history = write_table(forecast.monthly_demand(core.lines, core.orders_untotalled, cutoff), f"{_out(spark, out_dir, 'forecast')}/monthly_demand")
+    return forecast.seasonal_forecast(history, cutoff, horizon)
+
+
 def scheme_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turnover, slab reached and cashback of every distributor in every turnover scheme."""
     from stockstar.plans import prepare
@@ -428,8 +447,8 @@ def master_value_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def master_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable listings of the masters for a person: categories, products with category,
-    distributors with region, assignments with both names and scheme slabs. Payments are
-    not delivered, so that listing is empty. One row per listed item, as JSON."""
+    distributors with region, assignments with both names, scheme slabs and payments with
+    the distributor who made them. One row per listed item, as JSON."""
     core = _wh(spark, base_dir).core
     heads = F.broadcast(core.sales_heads.select("sales_head_id", "sales_head_name"))
     listings = {
@@ -458,6 +477,12 @@ def master_listings(spark: SparkSession, base_dir: str) -> DataFrame:
             "scheme_slab_id",
             "slab_name",
         ),
+        "payments": (
+            core.payments.join(core.distributors.select("distributor_id", "distributor_name"), "distributor_id"),
+            ["payment_id"],
+            "payment_id",
+            "distributor_name",
+        ),
     }
     out = None
     for name, (df, order, id_col, label) in listings.items():
@@ -839,3 +864,17 @@ def incremental_order_upsert(spark: SparkSession, base_dir: str, out_dir: str |
     return checked.where(F.col("_reason").isNull()).select(
         "sales_order_id", "order_number", "order_date", "distributor_id", "sales_head_id", "order_status", "loaded_at"
     )
+
+
+def staging_tsv_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Control totals per column of the staging tables loaded from tab-separated exports."""
+    from stockstar.plans import refresh
+
+    return refresh.staging_tsv_load(_wh(spark, base_dir).raw, _out(spark, out_dir, "tsv-load"))
+
+
+def core_publish_valid(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows stored and set aside per core table, after publishing a core without broken rules."""
+    from stockstar.plans import refresh
+
+    return refresh.core_publish_valid(_wh(spark, base_dir).core, _out(spark, out_dir, "valid-core"))

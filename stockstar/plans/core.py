@@ -16,7 +16,7 @@ single plan that Catalyst optimizes end to end.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from decimal import Decimal
 
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from stockstar.functions import clean_text, exact_flag, line_total, parse_date, parse_decimal, parse_int, trimmed_flag
 from stockstar.operators.keys import assign_keys
 from stockstar.operators.quarantine import first_failure, rejects
+from stockstar.operators.spread import spread_join
 from stockstar.operators.versions import latest_version, one_per_key
 from stockstar.sources.staging import RawTables
 
@@ -281,7 +282,8 @@ def check_orders(orders_raw: DataFrame, distributors: DataFrame, sales_heads: Da
 
 def check_order_versions(o: DataFrame, distributors: DataFrame, sales_heads: DataFrame) -> DataFrame:
     """Order rows with parsed columns and ``_reason``. A column ``_until`` is kept."""
-    o = o.join(_flagged(distributors, "distributor_id", "_dist_ok"), "distributor_id", "left").join(
+    known = _flagged(distributors, "distributor_id", "_dist_ok")
+    o = spread_join(o, known, "distributor_id", by="sales_order_id", how="left").join(
         F.broadcast(_flagged(sales_heads, "sales_head_id", "_head_ok")), "sales_head_id", "left"
     )
     order_date = parse_date("order_date")
@@ -319,7 +321,7 @@ def type_lines(li: DataFrame, sku_products: DataFrame, *more: str) -> DataFrame:
         "loaded_at",
         *more,
     )
-    typed = typed.join(F.broadcast(sku_products.toDF("_sku", "product_id")), "_sku", "left").drop("_sku")
+    typed = typed.join(F.broadcast(sku_products.toDF("_sku", "product_id")), "_sku", "left")
     reason = first_failure(
         [
             ("unknown_sku", F.col("product_id").isNotNull()),
@@ -336,11 +338,12 @@ def current_lines(items_raw: DataFrame, products: DataFrame) -> DataFrame:
     return type_lines(latest_version(items_raw.select(*LINE_VERSION_COLUMNS), ["sales_order_item_id"]), product_of_sku(products))
 
 
-def check_lines(li: DataFrame, orders: DataFrame) -> DataFrame:
-    """Typed current lines with ``_reason``, which says whether their order is missing as well."""
+def check_lines(li: DataFrame, orders: DataFrame, *more: str) -> DataFrame:
+    """Typed current lines with ``_reason``, which says whether their order is missing as well, and the
+    columns ``more``."""
     li = li.join(_flagged(orders, "sales_order_id", "_order_ok"), "sales_order_id", "left")
     reason = F.when(F.col("_order_ok"), F.col("_line_reason")).otherwise("unknown_order")
-    return li.select(*LINE_COLUMNS, "loaded_at", reason.alias("_reason"))
+    return li.select(*LINE_COLUMNS, "loaded_at", *more, reason.alias("_reason"))
 
 
 LINE_COLUMNS = ["sales_order_item_id", "sales_order_id", "product_id", "quantity", "unit_price", "discount_percent", "line_total"]
@@ -427,7 +430,7 @@ def outward_movements(dispatches: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def check_inward(inward_raw: DataFrame, products: DataFrame, godowns: DataFrame) -> DataFrame:
+def check_inward(inward_raw: DataFrame, products: DataFrame, godowns: DataFrame, *more: str) -> DataFrame:
     r = latest_version(inward_raw, ["inward_id"])
     prods = F.broadcast(product_of_sku(products).toDF("_sku", "_product_id"))
     r = r.withColumn("_sku", clean_text("sku")).join(prods, "_sku", "left").join(
@@ -443,6 +446,7 @@ def check_inward(inward_raw: DataFrame, products: DataFrame, godowns: DataFrame)
         inward_date.alias("inward_date"),
         clean_text("inward_type").alias("inward_type"),
         "loaded_at",
+        *more,
         first_failure(
             [
                 ("unknown_sku", F.col("_product_id").isNotNull()),
@@ -483,7 +487,7 @@ def number_movements(movements: DataFrame, block_size: int = 1 << 16) -> DataFra
 # ---------------------------------------------------------------- prices and schemes
 
 
-def check_price_history(price_history_raw: DataFrame, products: DataFrame) -> DataFrame:
+def check_price_history(price_history_raw: DataFrame, products: DataFrame, *more: str) -> DataFrame:
     prods = F.broadcast(product_of_sku(products).toDF("_sku", "_product_id"))
     p = one_per_key(price_history_raw, ["price_history_id"]).withColumn("_sku", clean_text("sku")).join(prods, "_sku", "left")
     d_from = parse_date("effective_from_date")
@@ -496,6 +500,7 @@ def check_price_history(price_history_raw: DataFrame, products: DataFrame) -> Da
         d_to.alias("effective_to_date"),
         price.alias("unit_price"),
         clean_text("price_list_branch").alias("price_list_branch"),
+        *more,
         first_failure(
             [
                 ("unknown_sku", F.col("_product_id").isNotNull()),
@@ -641,6 +646,14 @@ class CoreLayer:
             self._memo[name] = df
         return self._memo[name]
 
+    def masters_only(self) -> CoreLayer:
+        """The same layer, with all but the kept masters planned anew."""
+        return replace(self, _memo={name: df for name, df in self._memo.items() if name in PERSISTED_CORE})
+
+    def reading(self, **stored: DataFrame) -> CoreLayer:
+        """The same layer with these tables read from where they are stored."""
+        return replace(self, _memo={**self._memo, **stored})
+
     def release(self) -> None:
         """Drop the kept master tables of this layer."""
         for name, df in self._memo.items():

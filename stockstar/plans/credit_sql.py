@@ -175,3 +175,34 @@ SELECT strftime(month, '%Y-%m') AS year_month, coalesce(a.n, 0) AS closed_orders
        CAST(coalesce(b.sales, 0) - coalesce(a.sales, 0) AS DECIMAL(38,6)) AS restated_sales
 FROM closed a FULL JOIN current b USING (month)
 """
+
+UNPAID_ORDERS_SQL = CREDIT_LAYER_SQL + f"""
+, owed AS (
+  SELECT o.*, CAST(o.total_amount - coalesce((SELECT sum(amount_paid) FROM core_payments p
+           WHERE p.sales_order_id = o.sales_order_id AND p.payment_date <= DATE '2025-12-31'), 0) AS DECIMAL(28,2)) AS amount_due
+  FROM order_totals o
+)
+SELECT o.sales_head_id, {_text('h.sales_head_name')} AS sales_head_name, o.sales_order_id, o.order_number, o.order_date, o.order_status,
+       o.distributor_id, d.distributor_name, o.total_amount, o.amount_due, CAST(DATE '2025-12-31' - o.order_date - 30 AS INT) AS days_overdue
+FROM owed o JOIN core_distributors d USING (distributor_id) JOIN sales_heads_raw h ON h.sales_head_id = o.sales_head_id
+WHERE o.amount_due > 0 AND DATE '2025-12-31' - o.order_date > 30
+"""
+
+ORDER_LIFECYCLE_SQL = CREDIT_LAYER_SQL + """
+, stages AS (
+  SELECT o.*, (SELECT min(dispatch_date) FROM core_dispatches d WHERE d.sales_order_id = o.sales_order_id) AS first_dispatch_date,
+         (SELECT max(dispatch_date) FROM core_dispatches d WHERE d.sales_order_id = o.sales_order_id) AS last_dispatch_date,
+         CAST(coalesce((SELECT sum(amount_paid) FROM core_payments p WHERE p.sales_order_id = o.sales_order_id), 0) AS DECIMAL(28,2)) AS paid_amount
+  FROM order_totals o
+),
+reached AS (
+  SELECT s.sales_order_id, min(p.payment_date) AS fully_paid_date
+  FROM stages s JOIN core_payments p USING (sales_order_id)
+  WHERE s.total_amount > 0 AND s.total_amount <= (SELECT sum(q.amount_paid) FROM core_payments q
+    WHERE q.sales_order_id = p.sales_order_id AND q.payment_date <= p.payment_date)
+  GROUP BY 1
+)
+SELECT sales_order_id, distributor_id, sales_head_id, order_date, order_status, total_amount, first_dispatch_date, last_dispatch_date, paid_amount,
+       fully_paid_date, CAST(first_dispatch_date - order_date AS INT) AS days_to_dispatch, CAST(fully_paid_date - order_date AS INT) AS days_to_payment
+FROM stages LEFT JOIN reached USING (sales_order_id)
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstar.operators.ranking import rank_desc
+from stockstar.operators.spread import spread_join
 from stockstar.plans.core import LINE_COLUMNS, CoreLayer, product_attributes
 
 SALES_DETAIL_COLUMNS = [
@@ -47,7 +48,7 @@ def sales_lines(core: CoreLayer) -> DataFrame:
 
     Orders take on their distributor, head and branch before they meet their lines. A
     distributor with a large share of all orders therefore never gathers its lines in one task:
-    the result is spread by order id. Sales heads, branches and products are bounded masters and
+    its orders are dealt over several, and the result is spread by order id. Sales heads, branches and products are bounded masters and
     are broadcast; distributors grow with the business and are left to the optimizer's size
     estimate and adaptive execution.
     """
@@ -65,7 +66,7 @@ def sales_lines(core: CoreLayer) -> DataFrame:
         core.branches.where(F.col("region_name").isNotNull()).select("branch_id", "branch_name", "region_name")
     )
     products = F.broadcast(product_attributes(core.products, "sku", "product_name", "category_name"))
-    orders = orders.join(dists, "distributor_id").join(heads, "sales_head_id").join(branches, "branch_id")
+    orders = spread_join(orders, dists, "distributor_id", by="sales_order_id").join(heads, "sales_head_id").join(branches, "branch_id")
     lines = core.current_lines.where(F.col("_line_reason").isNull()).select(*LINE_COLUMNS)
     return lines.join(orders, "sales_order_id").join(products, "product_id")
 
@@ -117,8 +118,8 @@ def inventory_status(core: CoreLayer, godowns: DataFrame) -> DataFrame:
 
 
 def _not_cancelled(df: DataFrame) -> DataFrame:
-    """Orders whose trimmed status is known and is not exactly 'Cancelled'."""
-    return df.where(F.col("order_status") != "Cancelled")
+    """Orders whose trimmed status is not exactly 'Cancelled', those without a status included."""
+    return df.where(~F.col("order_status").eqNullSafe("Cancelled"))
 
 
 def distributor_performance(core: CoreLayer) -> DataFrame:

@@ -351,3 +351,10 @@ def star_duplicate_keys(checks: Sequence[tuple[str, DataFrame, Sequence[str]]])
             .select(F.lit(name).alias("check_name"), "key_value", "duplicate_count")
         )
     return _union(parts)
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """Rows, values that aren't NULL and their characters for each column of an all-text table, from one scan."""
+    totals = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled_count"), F.coalesce(F.sum(F.length(c)), F.lit(0)).alias("character_count")) for c in df.columns]
+    counted = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*totals).alias("_totals"))
+    return counted.select("row_count", F.explode("_totals").alias("_t")).select("_t.column_name", "row_count", "_t.filled_count", "_t.character_count")

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from stockstar.operators.versions import latest_version
 from stockstar.plans import quality, reports
 from stockstar.plans.constraints import ConstraintViolation, constraint_counts, enforce
-from stockstar.plans.core import DISPATCH_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, ORDER_VERSION_COLUMNS, CoreLayer, number_movements
+from stockstar.plans.core import DISPATCH_COLUMNS, LINE_COLUMNS, ORDER_COLUMNS, ORDER_VERSION_COLUMNS, CoreLayer, number_movements, outward_movements
 from stockstar.plans.star import StarLayer
-from stockstar.sources.files import write_tsv
-from stockstar.sources.staging import RAW_ID, RAW_SCHEMAS, RawTables, conform_delivery
+from stockstar.plans.valid_core import RULES, ValidCoreLayer
+from stockstar.sources.files import read_staging_tsv, write_tsv
+from stockstar.sources.staging import OTHER_SCHEMAS, RAW_ID, RAW_SCHEMAS, RawTables, conform_delivery
 from stockstar.sources.tables import publish_version, published_version, read_if_stored, write_clustered, write_table
 
 log = logging.getLogger(__name__)
@@ -54,15 +55,23 @@ def staging_tsv_export(raw: RawTables, out_dir: str) -> DataFrame:
     for name in RAW_SCHEMAS:
         path = f"{out_dir}/tsv/{name}"
         write_tsv(raw[name], path)
-        rows.append(
-            raw.spark.read.options(header="true", sep="\t")
-            .csv(path)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count")
-        )
+        written = read_staging_tsv(raw.spark, path, name).agg(F.count(F.lit(1)).alias("row_count"))
+        rows.append(written.select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count"))
     return _union(rows)
 
 
+def staging_tsv_load(raw: RawTables, out_dir: str) -> DataFrame:
+    """Export every staged table as ``staging_tsv_export`` does, load the files into all-text staging tables and
+    return control totals: per table and column the rows, the values that aren't NULL and their characters. An
+    exporter and a loader that agree on these have lost nothing on the way."""
+    totals = []
+    for name in RAW_SCHEMAS | OTHER_SCHEMAS:
+        write_tsv(raw[name], f"{out_dir}/tsv/{name}")
+        staged = write_table(read_staging_tsv(raw.spark, f"{out_dir}/tsv/{name}", name), f"{out_dir}/stg/{name}")
+        totals.append(quality.control_totals(staged.drop("loaded_at")).select(F.lit(name).alias("table_name"), "*"))
+    return _union(totals)
+
+
 # ---------------------------------------------------------------- core
 
 
@@ -78,25 +87,47 @@ CORE_TABLES = {
 }
 
 
-def core_tables(core: CoreLayer) -> dict[str, DataFrame]:
-    """The core tables in dependency order: masters before transactions."""
-    return {
-        "region": core.regions,
-        "branch": core.branches,
-        "sales_head": core.sales_heads,
-        "godown": core.godowns,
-        "product_category": core.categories,
-        "product": core.products,
-        "distributor": core.distributors,
-        "distributor_sales_head_assignment": core.assignments,
-        "sales_order": core.orders.select(*ORDER_COLUMNS, "total_amount"),
-        "sales_order_item": core.lines.select(*LINE_COLUMNS),
-        "dispatch": core.dispatches.select(*DISPATCH_COLUMNS),
-        "inventory_movement": number_movements(core.movements),
-        "product_price_history": core.price_history,
-        "scheme": core.schemes,
-        "scheme_slab": core.slabs,
-    }
+# In dependency order: each core table, the property of the layer that later tables read it through, and its plan.
+CORE_PLANS = {
+    "region": ("regions", lambda core: core.regions),
+    "branch": ("branches", lambda core: core.branches),
+    "sales_head": ("sales_heads", lambda core: core.sales_heads),
+    "godown": ("godowns", lambda core: core.godowns),
+    "product_category": ("categories", lambda core: core.categories),
+    "product": ("products", lambda core: core.products),
+    "distributor": ("distributors", lambda core: core.distributors),
+    "distributor_sales_head_assignment": ("assignments", lambda core: core.assignments),
+    "sales_order_item": ("lines", lambda core: core.lines.select(*LINE_COLUMNS)),
+    "sales_order": ("orders", lambda core: core.orders.select(*ORDER_COLUMNS, "total_amount")),
+    "dispatch": ("dispatches", lambda core: core.dispatches.select(*DISPATCH_COLUMNS)),
+    "inventory_movement": ("stored_movements", lambda core: number_movements(core.movements)),
+    "product_price_history": ("price_history", lambda core: core.price_history),
+    "scheme": ("schemes", lambda core: core.schemes),
+    "scheme_slab": ("slabs", lambda core: core.slabs),
+}
+
+
+def store_core(core: CoreLayer, version: str) -> dict[str, DataFrame]:
+    """Write all core tables to the folder ``version``. Tables that build on others read the stored ones, so
+    the lines are parsed and joined once for totals, ledger and gate."""
+    stored, core = {}, core.masters_only()
+    for name, (attribute, plan) in CORE_PLANS.items():
+        if name in ("sales_order", "sales_order_item", "dispatch"):
+            stored[name] = write_clustered(plan(core), f"{version}/{name}", cluster_by=["sales_order_id"])
+        else:
+            stored[name] = write_table(plan(core), f"{version}/{name}")
+        core = core.reading(**{attribute: stored[name]})
+        if name == "sales_order":
+            core = core.reading(orders_untotalled=stored[name])
+    return stored
+
+
+def gate_and_publish(core: CoreLayer, stored: dict[str, DataFrame], out_dir: str, version: str) -> None:
+    """Check the stored tables and make them the published ones. Their violations are stored beside them; any
+    violation raises, and the tables published before stay."""
+    checked = [stored[t] for t in ("sales_order", "sales_order_item", "dispatch", "inventory_movement", "product")]
+    enforce(write_table(constraint_counts(*checked), f"{version}/constraint_gate"))
+    publish_version(core.spark, f"{out_dir}/core_published", version)
 
 
 def core_load_summary(core: CoreLayer, loaded: dict[str, DataFrame]) -> DataFrame:
@@ -122,40 +153,50 @@ def core_load_summary(core: CoreLayer, loaded: dict[str, DataFrame]) -> DataFram
     return _union(parts)
 
 
-def core_refresh(core: CoreLayer, out_dir: str, gate: bool = True, strict: bool = False) -> DataFrame:
-    """Load staging to core in dependency order. The quarantine of rejected rows is written
-    first; the constraint gate's counts are written next and must all be zero before any
-    core table is replaced; every core table is then written in full to a new version, which
-    is published in one step. When the gate fails the previous core tables stay as they were
-    (``strict`` raises instead of reporting). ``published_core`` names the folder of the
-    published tables. Returns loaded and rejected rows per table, as loaded."""
-    tables = core_tables(core)
+def core_refresh(core: CoreLayer, out_dir: str, strict: bool = False) -> DataFrame:
+    """Load staging to core in dependency order, as a new version with the quarantine of rejected rows.
+
+    The constraint gate then checks the stored tables. Only if it finds nothing are they published, in one
+    step; otherwise the core published before stays as it was (``strict`` raises instead of logging it).
+    ``published_core`` names the folder of the published tables. ``core_publish_valid`` stores a delivery
+    that the gate refuses. Returns loaded and rejected rows per table, as loaded."""
     version = f"{out_dir}/core/version-{uuid.uuid4().hex[:12]}"
     write_table(core.quarantine, f"{version}/quarantine")
-    if gate:
-        counts = write_table(
-            constraint_counts(
-                tables["sales_order"], tables["sales_order_item"], tables["dispatch"], tables["inventory_movement"], tables["product"]
-            ),
-            f"{version}/constraint_gate",
-        )
-        try:
-            enforce(counts)
-        except ConstraintViolation as err:
-            if strict:
-                raise
-            log.warning("core write skipped: %s", err)
-            return core_load_summary(core, tables)
-    stored = {}
-    for name, df in tables.items():
-        if name in ("sales_order", "sales_order_item", "dispatch"):
-            stored[name] = write_clustered(df, f"{version}/{name}", cluster_by=["sales_order_id"])
-        else:
-            stored[name] = write_table(df, f"{version}/{name}")
-    publish_version(core.spark, f"{out_dir}/core_published", version)
+    stored = store_core(core, version)
+    try:
+        gate_and_publish(core, stored, out_dir, version)
+    except ConstraintViolation as err:
+        if strict:
+            raise
+        log.warning("core not published: %s", err)
     return core_load_summary(core, stored)
 
 
+def core_publish_valid(core: CoreLayer, out_dir: str) -> DataFrame:
+    """Store and publish the core tables of any delivery. Rows that break a rule of the core schema are set aside with
+    what refers to them, and quarantined with the rule. Returns the rows stored and set aside per table;
+    rows that the loads reject anyway are in the quarantine only."""
+    valid = ValidCoreLayer(core.raw, core.brand, persist_masters=False)
+    version = f"{out_dir}/core/version-{uuid.uuid4().hex[:12]}"
+    stored = store_core(valid, version)
+    valid = valid.reading(**{CORE_PLANS[t][0]: stored[t] for t in ("product", "product_category", "distributor", "godown", "dispatch")}, orders_untotalled=stored["sales_order"])
+    quarantine = write_table(valid.quarantine, f"{version}/quarantine")
+    gate_and_publish(valid, stored, out_dir, version)
+
+    # Movements that the lines set aside would have caused.
+    broken = valid.checked_lines.where(F.col("_reason").isin(*RULES)).select(*LINE_COLUMNS)
+    movements = outward_movements(stored["dispatch"], broken).agg(F.count(F.lit(1)).alias("n")).select(F.lit("outward_movement").alias("table_name"), "n")
+    aside = quarantine.where(F.col("reason").isin(*RULES)).groupBy("source_table").agg(F.count(F.lit(1)).alias("n"))
+    names = F.create_map(*[F.lit(x) for table, (source, _) in CORE_TABLES.items() for x in (source, table)])
+    aside = aside.select(names[F.col("source_table")].alias("table_name"), "n").unionByName(movements)
+
+    ledger = stored["inventory_movement"]
+    tables = {t: stored[{"price_history": "product_price_history"}.get(t, t)] for t in CORE_TABLES if t != "inward_movement"}
+    tables |= {f"{kind.lower()}_movement": ledger.where(F.col("movement_type") == kind) for kind in ("INWARD", "OUTWARD")}
+    counts = _union([df.agg(F.count(F.lit(1)).alias("stored_rows")).select(F.lit(t).alias("table_name"), "stored_rows") for t, df in tables.items()])
+    return counts.join(F.broadcast(aside), "table_name", "left").select("table_name", "stored_rows", F.coalesce("n", F.lit(0)).alias("set_aside_rows"))
+
+
 def published_core(spark: SparkSession, out_dir: str) -> str | None:
     """The folder of the core tables that ``core_refresh`` published last under ``out_dir``."""
     return published_version(spark, f"{out_dir}/core_published")

@@ -124,7 +124,7 @@ DISTRIBUTOR_PERFORMANCE_SQL = CORE_LAYER_SQL + """
          sales_head_id, any_value(sales_head_name) AS sales_head_name, any_value(branch_id) AS branch_id,
          any_value(region_name) AS region_name, count(DISTINCT sales_order_id) AS total_orders,
          CAST(sum(line_total) AS DECIMAL(38,6)) AS yearly_turnover
-  FROM sales_detail_rows WHERE order_status <> 'Cancelled'
+  FROM sales_detail_rows WHERE order_status IS DISTINCT FROM 'Cancelled'
   GROUP BY 1, distributor_id, sales_head_id
 )
 SELECT *, CAST(rank() OVER (PARTITION BY sales_year ORDER BY yearly_turnover DESC) AS INT) AS yearly_rank
@@ -137,7 +137,7 @@ SELECT s.sales_head_id, any_value(s.sales_head_name) AS sales_head_name, any_val
        CAST(year(s.order_date) AS INT) AS sales_year, count(DISTINCT s.sales_order_id) AS total_orders,
        CAST(sum(s.line_total) AS DECIMAL(38,6)) AS total_turnover
 FROM sales_detail_rows s JOIN core_distributors d ON d.distributor_id = s.distributor_id
-WHERE s.order_status <> 'Cancelled' AND s.region_name <> d.region_name
+WHERE s.order_status IS DISTINCT FROM 'Cancelled' AND s.region_name <> d.region_name
 GROUP BY s.sales_head_id, s.distributor_id, CAST(year(s.order_date) AS INT)
 """
 

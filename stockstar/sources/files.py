@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stockstar.sources.staging import RAW_SCHEMAS
+from stockstar.sources.staging import OTHER_SCHEMAS, RAW_SCHEMAS
 
 TEXT_OPTIONS = {
     "header": "true",
@@ -44,6 +44,6 @@ def write_tsv(df: DataFrame, path: str) -> None:
 
 def read_staging_tsv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Load a TSV by column position into the all-text form of a raw table, skipping the
-    header row."""
-    schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in RAW_SCHEMAS[table].fields])
-    return spark.read.schema(schema).options(header="true", sep="\t", escape='"', emptyValue="", nullValue="").csv(path)
+    header row. Values keep spaces, tabs, line breaks, quotes and backslashes."""
+    schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in (RAW_SCHEMAS | OTHER_SCHEMAS)[table].fields])
+    return spark.read.schema(schema).options(**TEXT_OPTIONS, sep="\t", multiLine="true").csv(path)

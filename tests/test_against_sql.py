@@ -52,6 +52,8 @@ CASES = {
     "price_list_headers_load": credit_sql.PRICE_LIST_HEADERS_SQL,
     "distributor_payments": credit_sql.DISTRIBUTOR_PAYMENTS_SQL,
     "receivables_ageing": credit_sql.RECEIVABLES_AGEING_SQL,
+    "unpaid_order_reminders": credit_sql.UNPAID_ORDERS_SQL,
+    "order_lifecycle": credit_sql.ORDER_LIFECYCLE_SQL,
     "scheme_settlement": credit_sql.SCHEME_SETTLEMENT_SQL,
     "monthly_closing_stock": credit_sql.MONTHLY_CLOSING_STOCK_SQL,
     "stock_ageing": credit_sql.STOCK_AGEING_SQL,
