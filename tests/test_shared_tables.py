@@ -14,3 +14,7 @@ def test_core_tables_share_the_checked_orders_and_lines(spark, small_dir, tmp_pa
     shared = refresh.store_checked(core, str(tmp_path))
     assert _delivered(core.lines) and not any(map(_delivered, (shared.lines, shared.orders, shared.movements)))
     assert shared.lines.exceptAll(core.lines).isEmpty() and core.lines.exceptAll(shared.lines).isEmpty()
+
+
+def test_preview_reads_stored_facts(spark, small_dir, tmp_path):
+    assert not _delivered(jobs.report_preview(spark, small_dir, out_dir=str(tmp_path)))
