@@ -1,7 +1,7 @@
 """Jobs that build several tables reduce and link the deliveries once and read the stored rows from then on."""
 
 from stockstar import jobs
-from stockstar.plans import refresh
+from stockstar.plans import refresh, reports
 
 
 def _delivered(df):
@@ -18,3 +18,8 @@ def test_core_tables_share_the_checked_orders_and_lines(spark, small_dir, tmp_pa
 
 def test_preview_reads_stored_facts(spark, small_dir, tmp_path):
     assert not _delivered(jobs.report_preview(spark, small_dir, out_dir=str(tmp_path)))
+
+
+def test_reports_read_stored_facts(spark, small_dir, tmp_path):
+    star = refresh.store_facts(jobs._wh(spark, small_dir).star, str(tmp_path))
+    assert not any(_delivered(report(star)) for report in reports.REPORTS.values())
