@@ -23,3 +23,8 @@ def test_preview_reads_stored_facts(spark, small_dir, tmp_path):
 def test_reports_read_stored_facts(spark, small_dir, tmp_path):
     star = refresh.store_facts(jobs._wh(spark, small_dir).star, str(tmp_path))
     assert not any(_delivered(report(star)) for report in reports.REPORTS.values())
+
+
+def test_both_stored_facts_share_the_checked_core(spark, small_dir, tmp_path):
+    star = refresh.on_checked_core(jobs._wh(spark, small_dir).star, str(tmp_path))
+    assert not _delivered(star.keyed_fact_sales) and not _delivered(star.keyed_fact_inventory_movement)
