@@ -28,3 +28,7 @@ def test_reports_read_stored_facts(spark, small_dir, tmp_path):
 def test_both_stored_facts_share_the_checked_core(spark, small_dir, tmp_path):
     star = refresh.on_checked_core(jobs._wh(spark, small_dir).star, str(tmp_path))
     assert not _delivered(star.keyed_fact_sales) and not _delivered(star.keyed_fact_inventory_movement)
+
+
+def test_affinity_reads_stored_baskets(spark, small_dir, tmp_path):
+    assert not _delivered(jobs.product_affinity(spark, small_dir, out_dir=str(tmp_path)))
