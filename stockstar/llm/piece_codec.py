@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from stockstar.llm.pieces import SPACE, Remembered, Vocabulary, kept_in_worker, load_vocabulary
 
 SLICE_ROWS = 500  # texts in a result batch
+ENCODED_ROOM = 96 << 20  # bytes for the ids of segments: rare words come back too, and each costs a shortest path
 
 
 class PieceTransducer:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.longest = max(map(len, vocabulary.pieces), default=1)
         self.built = Remembered(self._borders_of)
         self.allowed = Remembered(lambda pair: self._border_stays(*pair))
-        self.encoded = Remembered(self._shortest_path)
+        self.encoded = Remembered(self._shortest_path, ENCODED_ROOM)
         self.written = {i: p.replace(SPACE, " ").encode() for p, i in vocabulary.pieces.items()}
         self.written |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
 
@@ -44,24 +46,29 @@ class PieceTransducer:
         return text[1:] if self.vocabulary.add_prefix and text[:1] == " " else text
 
     def _shortest_path(self, segment: str) -> bytes:
-        """Ids of a segment, packed as 32-bit integers. ``last`` has the piece on the path's
-        arc into each state."""
-        pieces, allowed, n = self.vocabulary.pieces, self.allowed, len(segment)
-        last, ids = [""] * (n + 1), []
-        for end in range(1, n + 1):
-            for begin in range(end - 1, -1, -1):
-                piece = segment[begin:end]
-                if (piece in pieces or begin == end - 1) and (not begin or allowed[last[begin], piece]):
-                    last[end] = piece
-                    break  # no other arc into this state has a finite cost
-        while n:
-            piece = last[n]
+        """Ids of a segment, packed as 32-bit integers. The search follows arcs of finite cost, the longest piece
+        first, and steps back where none leads on. No two paths of finite cost meet, so it enters no state twice."""
+        pieces, allowed, longest, n = self.vocabulary.pieces, self.allowed, self.longest, len(segment)
+        path, last, at, end = [], "", 0, min(longest, n)
+        while at < n:
+            while end > at:
+                piece = segment[at:end]
+                if (piece in pieces or end == at + 1) and (not at or allowed[last, piece]):
+                    path.append(piece)
+                    last, at, end = piece, end, min(end + longest, n)
+                    break
+                end -= 1
+            else:
+                end = at - 1
+                at -= len(path.pop())
+                last = path[-1] if path else ""
+        ids = []
+        for piece in path:
             if piece in pieces:
                 ids.append(pieces[piece])
             else:
-                ids += [self.vocabulary.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))]
-            n -= len(piece)
-        return array("i", ids[::-1]).tobytes()
+                ids += [self.vocabulary.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
+        return array("i", ids).tobytes()
 
     def _borders_of(self, piece: str) -> tuple[list, list] | None:
         """What stands at the piece's left and right border while it is merged together: symbols

@@ -62,8 +62,8 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def _bytes_of(value) -> int:
     """About how much memory a value takes, with what is inside lists and tuples."""
-    inside = sum(map(_bytes_of, value)) if isinstance(value, (tuple, list)) else 0
-    return sys.getsizeof(value) + inside
+    size = sys.getsizeof(value)
+    return size + sum(map(_bytes_of, value)) if type(value) in (tuple, list) else size
 
 
 class Remembered(dict):
