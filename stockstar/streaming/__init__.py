@@ -1,6 +1,6 @@
 """Continuous jobs over deliveries that land as files: daily sales totals, stock balances
 and the order-line ingest, each resumable from its checkpoint without double counting."""
 
-from stockstar.streaming.jobs import daily_sales_stream, restartable_raw_ingest, stock_balance_stream
+from stockstar.streaming.jobs import daily_sales_stream, restartable_raw_ingest, stock_balance_stream, store_masters
 
-__all__ = ["daily_sales_stream", "restartable_raw_ingest", "stock_balance_stream"]
+__all__ = ["daily_sales_stream", "restartable_raw_ingest", "stock_balance_stream", "store_masters"]
