@@ -43,6 +43,19 @@ def test_star_is_published_with_few_files(spark, small_dir, tmp_path):
     assert len(star.fact_sales.inputFiles()) <= months + 8
 
 
+def test_facts_are_worked_out_once_to_be_stored_by_month(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def see(number):
+        seen.add(1)
+        return number
+
+    days = spark.range(600).select((20240101 + F.col("id") % 3 * 100).cast("int").alias("day"), F.udf(see, "long")("id").alias("line"))
+    stored = refresh.write_by_month(days, f"{tmp_path}/fact", "day", "month", "line")
+    assert seen.value == 600
+    assert {tuple(r) for r in stored.groupBy("month").count().collect()} == {(202401, 200), (202402, 200), (202403, 200)}
+
+
 def test_missing_fact_keys_finds_a_planted_row(spark):
     sales = spark.sql(
         "SELECT * FROM VALUES (1L, 20240101, 1L, 1L, 1L, 1L), (2L, 20240101, 1L, NULL, 1L, 1L)"
