@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockstar import jobs
-from stockstar.plans import quality, refresh
+from stockstar.plans import quality, refresh, reports
 from stockstar.sources.staging import RAW_SCHEMAS
 
 
@@ -56,6 +56,18 @@ def test_facts_are_worked_out_once_to_be_stored_by_month(spark, tmp_path):
     assert {tuple(r) for r in stored.groupBy("month").count().collect()} == {(202401, 200), (202402, 200), (202403, 200)}
 
 
+def test_published_views_return_their_reports_and_store_no_fact_twice(spark, small_dir, tmp_path):
+    published = {r["view_name"] for r in jobs.report_views_publish(spark, small_dir, str(tmp_path)).collect()}
+    assert published == {f"rpt_{name}" for name in reports.REPORTS}
+    star = refresh.on_checked_core(jobs._wh(spark, small_dir).star, f"{tmp_path}/core")
+    for name, build in reports.REPORTS.items():
+        view, report = spark.table(f"rpt.rpt_{name}"), build(star)
+        assert view.dtypes == report.dtypes
+        assert sorted(map(str, view.collect())) == sorted(map(str, report.collect())), name
+    for name, (fact, _) in reports.WIDE_REPORTS.items():
+        assert any(f"/{fact}/" in file for file in spark.table(f"rpt.rpt_{name}").inputFiles())
+
+
 def test_missing_fact_keys_finds_a_planted_row(spark):
     sales = spark.sql(
         "SELECT * FROM VALUES (1L, 20240101, 1L, 1L, 1L, 1L), (2L, 20240101, 1L, NULL, 1L, 1L)"
