@@ -30,7 +30,9 @@ ENCODED_ROOM = 96 << 20  # bytes for the ids of segments: rare words come back t
 class PieceTransducer:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary.pieces), default=1)
+        self.reach: dict[str, int] = {}  # how long pieces get that begin with these three characters
+        for piece in vocabulary.pieces:
+            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 0))
         self.built = Remembered(self._borders_of)
         self.allowed = Remembered(lambda pair: self._border_stays(*pair))
         self.encoded = Remembered(self._shortest_path, ENCODED_ROOM)
@@ -48,14 +50,14 @@ class PieceTransducer:
     def _shortest_path(self, segment: str) -> bytes:
         """Ids of a segment, packed as 32-bit integers. The search follows arcs of finite cost, the longest piece
         first, and steps back where none leads on. No two paths of finite cost meet, so it enters no state twice."""
-        pieces, allowed, longest, n = self.vocabulary.pieces, self.allowed, self.longest, len(segment)
-        path, last, at, end = [], "", 0, min(longest, n)
+        pieces, allowed, reach, n = self.vocabulary.pieces, self.allowed, self.reach.get, len(segment)
+        path, last, at, end = [], "", 0, min(reach(segment[:3], 2), n)
         while at < n:
             while end > at:
                 piece = segment[at:end]
                 if (piece in pieces or end == at + 1) and (not at or allowed[last, piece]):
                     path.append(piece)
-                    last, at, end = piece, end, min(end + longest, n)
+                    last, at, end = piece, end, min(end + reach(segment[end : end + 3], 2), n)
                     break
                 end -= 1
             else:
