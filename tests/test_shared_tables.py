@@ -1,5 +1,7 @@
 """Jobs that build several tables reduce and link the deliveries once and read the stored rows from then on."""
 
+import os
+
 from stockstar import jobs
 from stockstar.plans import refresh, reports
 
@@ -30,5 +32,21 @@ def test_both_stored_facts_share_the_checked_core(spark, small_dir, tmp_path):
     assert not _delivered(star.keyed_fact_sales) and not _delivered(star.keyed_fact_inventory_movement)
 
 
+def test_facts_over_stored_lines_hold_the_same_rows(spark, data_root, tmp_path):
+    # The odd deliveries have repeated ids, missing values and lines without an order.
+    star = jobs._wh(spark, os.path.join(data_root, "odd")).star
+    shared = refresh.on_checked_core(star, str(tmp_path))
+    for fact in ("fact_sales", "fact_inventory_movement"):
+        was, now = getattr(star, fact), getattr(shared, fact)
+        assert not now.isEmpty() and was.exceptAll(now).isEmpty() and now.exceptAll(was).isEmpty()
+
+
+def test_inventory_check_reads_a_stored_fact(spark, small_dir, tmp_path):
+    totals = jobs.reconcile_inventory_views(spark, small_dir, str(tmp_path))
+    read = {f.split("/")[-2] for f in totals.inputFiles() if "_raw.parquet" not in f}
+    assert not _delivered(totals) and "fact_inventory_movement" in read
+    assert all((r.view_inward, r.view_outward, r.view_net) == (r.fact_inward, r.fact_outward, r.fact_net) for r in totals.collect())
+
+
 def test_affinity_reads_stored_baskets(spark, small_dir, tmp_path):
     assert not _delivered(jobs.product_affinity(spark, small_dir, out_dir=str(tmp_path)))
