reconcile_sales_views: store the sales fact once for all reports

Symptom: The check shuffled order lines far more often than it read them, because each of its six reports joined lines, orders and distributors anew.
Evidence: Event logs over 2.3 million order lines show 796 MB written to shuffles and 1734 MB read from them; the same lines are joined with their orders in every report.
Fix: The sales fact is stored once, and the reports and the total read the stored rows. The stock side of two reports is built from the stored orders and lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2025 -> 968 s, shuffle 6.11 -> 3.81 GB, spill 0.67 -> 0.00 GB, read 0.87 -> 2.50 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 872 -> 403 MB; at 6 GB of input CPU 10222 -> 3590 s, shuffle 50.82 -> 29.04 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 16.26 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 2198 -> 914 s, shuffle 5.90 -> 3.70 GB, spill 0.76 -> 0.00 GB, read 0.86 -> 2.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 923 -> 588 MB.

@@ -648,10 +648,12 @@ def missing_fact_keys(spark: SparkSession, base_dir: str, star_dir: str | None =
     return quality.missing_fact_keys(*[spark.read.parquet(f"{star_dir.rstrip('/')}/{t}") for t in ("fact_sales", "fact_inventory_movement")])
 
 
-def reconcile_sales_views(spark: SparkSession, base_dir: str) -> DataFrame:
+def reconcile_sales_views(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sales of each sales report beside the total of the sales fact, which is stored first."""
     from stockstar.plans import refresh
 
-    return refresh.sales_view_totals(_wh(spark, base_dir).star)
+    star = refresh.store_fact(_wh(spark, base_dir).star, _out(spark, out_dir, "sales-views"), "fact_sales")
+    return refresh.sales_view_totals(star)
 
 
 def reconcile_inventory_views(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
