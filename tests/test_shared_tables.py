@@ -18,6 +18,13 @@ def test_core_tables_share_the_checked_orders_and_lines(spark, small_dir, tmp_pa
     assert shared.lines.exceptAll(core.lines).isEmpty() and core.lines.exceptAll(shared.lines).isEmpty()
 
 
+def test_quarantine_reads_stored_orders_and_stock(spark, small_dir, tmp_path):
+    core, stored = refresh.store_core(jobs._wh(spark, small_dir).core, str(tmp_path))
+    read = " ".join(core.quarantine.inputFiles())
+    assert not [t for t in ("sales_orders_raw", "sales_order_items_raw", "dispatches_raw", "stock_inward_raw") if t in read]
+    assert set(stored) == set(refresh.CORE_PLANS)
+
+
 def test_preview_reads_stored_facts(spark, small_dir, tmp_path):
     assert not _delivered(jobs.report_preview(spark, small_dir, out_dir=str(tmp_path)))
 
